@@ -119,3 +119,75 @@ def stored_games_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     ]
     broken = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules])
     return g.select("id", F.explode(F.filter(broken, lambda r: r.isNotNull())).alias("rule"))
+
+
+# DuckDB statements over the same tables (views named after them) that state each report's result.
+
+GAMES_PER_RELEASE_YEAR_SQL = """
+SELECT yearreleased, count(*) AS n_games, avg(rating) AS avg_rating,
+       avg(CAST(metacritic AS DOUBLE)) AS avg_metacritic, count(metacritic) AS n_metacritic
+FROM stored_games GROUP BY yearreleased
+"""
+
+GAMES_PER_PLATFORM_SQL = """
+WITH tags AS (
+  SELECT DISTINCT id, lower(tag) AS platform, rating
+  FROM stored_games, unnest(string_split(platforms, ', ')) AS u(tag) WHERE tag <> '')
+SELECT platform, count(*) AS n_games, avg(rating) AS avg_rating FROM tags GROUP BY platform
+"""
+
+GAMES_PER_GENRE_SQL = """
+WITH tags AS (
+  SELECT DISTINCT id, lower(tag) AS genre, playtime
+  FROM stored_games, unnest(string_split(genres, ', ')) AS u(tag) WHERE tag <> '')
+SELECT genre, count(*) AS n_games, avg(playtime) AS avg_playtime FROM tags GROUP BY genre
+"""
+
+GENRE_PLATFORM_COUNTS_SQL = """
+WITH g AS (SELECT DISTINCT id, lower(tag) AS genre FROM stored_games, unnest(string_split(genres, ', ')) AS u(tag) WHERE tag <> ''),
+     p AS (SELECT DISTINCT id, lower(tag) AS platform FROM stored_games, unnest(string_split(platforms, ', ')) AS u(tag) WHERE tag <> '')
+SELECT genre, platform, count(*) AS n_games FROM g JOIN p USING (id) GROUP BY genre, platform
+"""
+
+RATING_BY_GENRE_SQL = """
+WITH g AS (
+  SELECT DISTINCT id, lower(tag) AS genre, rating
+  FROM stored_games, unnest(string_split(genres, ', ')) AS u(tag) WHERE tag <> '' AND rating IS NOT NULL)
+SELECT genre, count(*) AS n_rated, count(*) FILTER (WHERE rating = 0) AS n_zero,
+       avg(rating) AS mean_rating, min(rating) AS min_rating, max(rating) AS max_rating
+FROM g GROUP BY genre
+"""
+
+TOP_METACRITIC_PER_YEAR_SQL = """
+SELECT yearreleased, CAST(rank AS INTEGER) AS rank, id, name, metacritic FROM (
+  SELECT yearreleased, id, name, metacritic,
+         row_number() OVER (PARTITION BY yearreleased ORDER BY metacritic DESC, id) AS rank
+  FROM stored_games
+  WHERE metacritic IS NOT NULL AND regexp_full_match(yearreleased, '[0-9]{4}'))
+WHERE rank <= 10
+"""
+
+TOP_METACRITIC_PER_GENRE_SQL = """
+WITH g AS (
+  SELECT DISTINCT id, lower(tag) AS genre, metacritic
+  FROM stored_games, unnest(string_split(genres, ', ')) AS u(tag) WHERE tag <> '' AND metacritic IS NOT NULL)
+SELECT genre, CAST(rank AS INTEGER) AS rank, id, metacritic FROM (
+  SELECT genre, id, metacritic, row_number() OVER (PARTITION BY genre ORDER BY metacritic DESC, id) AS rank FROM g)
+WHERE rank <= 10
+"""
+
+STORED_GAMES_ANOMALIES_SQL = r"""
+WITH w AS (SELECT '[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]' AS ws),
+checks AS (
+  SELECT id,
+    yearreleased IS DISTINCT FROM (CASE WHEN datereleased IS NULL OR datereleased = '' THEN NULL
+                                        ELSE split_part(datereleased, '-', 1) END) AS year_mismatch,
+    datereleased IS NOT NULL AND NOT regexp_full_match(datereleased, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AS bad_date,
+    rating IS NULL OR rating < 0 OR rating > 5 AS rating_range,
+    coalesce(regexp_matches(name, '^' || ws) OR regexp_matches(name, ws || '$'), false) AS untrimmed_name,
+    description IS NULL OR description IN ('', 'No description available', 'Failed to retrieve description') AS no_description,
+    coalesce(platforms = '', false) AS no_platforms
+  FROM stored_games, w)
+SELECT id, rule FROM checks UNPIVOT (broken FOR rule IN (year_mismatch, bad_date, rating_range, untrimmed_name, no_description, no_platforms))
+WHERE broken
+"""

@@ -33,3 +33,18 @@ def export_playstation_games(spark: SparkSession, tables_dir: str, out_path: str
     out_path = out_path or work_dir(spark, "export_playstation_games")
     games = filter_like(read_table(spark, tables_dir, "stored_games"), "platforms", "%playstation%")
     return export_table(spark, games, out_path)
+
+
+# DuckDB statements stating each export's rows.
+
+EXPORT_CATALOGUE_SQL = """
+SELECT row_number() OVER (ORDER BY id) AS row_no, id, slug, name, datereleased, yearreleased, background_image,
+       rating, metacritic, playtime, platforms, genres, description
+FROM stored_games
+"""
+
+EXPORT_PLAYSTATION_GAMES_SQL = """
+SELECT row_number() OVER (ORDER BY id) AS row_no, id, slug, name, datereleased, yearreleased, background_image,
+       rating, metacritic, playtime, platforms, genres, description
+FROM stored_games WHERE platforms ILIKE '%playstation%'
+"""

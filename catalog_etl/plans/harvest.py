@@ -416,3 +416,21 @@ def harvest_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("lookup_requests").cast("bigint"),
         F.when(seconds != 0, F.col("lookup_requests") / seconds).alias("lookups_per_second"),
     )
+
+
+# DuckDB statement stating each harvest's span and request volume.
+
+HARVEST_DURATIONS_SQL = """
+WITH r AS (
+  SELECT harvest_id, fetched_at, 1 AS p, 0 AS l FROM listing_pages
+  UNION ALL SELECT harvest_id, fetched_at, 0, 1 FROM detail_responses),
+s AS (SELECT harvest_id, min(fetched_at) AS first_at, max(fetched_at) AS last_at,
+             sum(p) AS page_requests, sum(l) AS lookup_requests FROM r GROUP BY harvest_id)
+SELECT h.harvest_id, first_at, last_at,
+       (epoch_us(last_at) - epoch_us(first_at)) / 1000000.0 AS seconds,
+       CAST(coalesce(page_requests, 0) AS BIGINT) AS page_requests,
+       CAST(coalesce(lookup_requests, 0) AS BIGINT) AS lookup_requests,
+       CASE WHEN last_at > first_at THEN lookup_requests / ((epoch_us(last_at) - epoch_us(first_at)) / 1000000.0) END
+         AS lookups_per_second
+FROM harvest_runs h LEFT JOIN s USING (harvest_id)
+"""

@@ -261,3 +261,48 @@ def load_staging_files(spark: SparkSession, tables_dir: str, out_dir: str | None
     checked.unpersist()
     return read_stored_table(spark, table_path, STORED_SCHEMA)
 
+
+
+# DuckDB statements stating the insert-or-ignore bookkeeping over staged rows.
+
+NEW_STORED_ROWS_SQL = """
+WITH s AS (SELECT * FROM staged_games WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM stored_games))
+SELECT id, arg_min(batch_id, (batch_id, pos)) AS batch_id, arg_min(pos, (batch_id, pos)) AS pos, count(*) AS n_staged
+FROM s GROUP BY id
+"""
+
+STAGED_ROW_OUTCOMES_SQL = """
+WITH d AS (SELECT DISTINCT ON (batch_id, pos) batch_id, pos, id FROM staged_games),
+f AS (SELECT id, min((batch_id, pos)) AS first FROM d
+      WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM stored_games) GROUP BY id)
+SELECT d.batch_id, d.pos, d.id,
+       CASE WHEN d.id IS NULL THEN 'null id'
+            WHEN d.id IN (SELECT id FROM stored_games) THEN 'already stored'
+            WHEN (d.batch_id, d.pos) = f.first THEN 'inserted'
+            ELSE 'repeat' END AS outcome
+FROM d LEFT JOIN f ON d.id = f.id
+"""
+
+LOAD_SUMMARY_PER_BATCH_SQL = f"""
+WITH o AS ({STAGED_ROW_OUTCOMES_SQL})
+SELECT batch_id, count(*) AS n_records,
+       count(*) FILTER (WHERE outcome = 'inserted') AS n_inserted,
+       count(*) FILTER (WHERE outcome = 'already stored') AS n_stored,
+       count(*) FILTER (WHERE outcome = 'repeat') AS n_repeat,
+       count(*) FILTER (WHERE outcome = 'null id') AS n_null_id
+FROM o GROUP BY batch_id
+"""
+
+IGNORED_UPDATES_SQL = """
+WITH d AS (SELECT DISTINCT ON (batch_id, pos) * FROM staged_games WHERE id IS NOT NULL),
+c AS (
+  SELECT d.batch_id, d.pos, d.id,
+    list_filter([
+      CASE WHEN d.name IS DISTINCT FROM s.name THEN 'name' END,
+      CASE WHEN d.released IS DISTINCT FROM s.datereleased THEN 'datereleased' END,
+      CASE WHEN d.rating IS DISTINCT FROM s.rating THEN 'rating' END,
+      CASE WHEN d.metacritic IS DISTINCT FROM s.metacritic THEN 'metacritic' END,
+      CASE WHEN d.playtime IS DISTINCT FROM s.playtime THEN 'playtime' END], lambda x: x IS NOT NULL) AS changed
+  FROM d JOIN stored_games s ON d.id = s.id)
+SELECT * FROM c WHERE len(changed) > 0
+"""
