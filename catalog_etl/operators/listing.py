@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from catalog_etl.functions.jsonbody import is_json_object, parse_listing_element, parse_results
 from catalog_etl.operators.responses import latest_response
+from catalog_etl.session import ensure_checkpoint_dir
 
 
 def page_responses(listing_pages: DataFrame) -> DataFrame:
@@ -59,13 +60,20 @@ def stop_pages(harvest_runs: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def kept_pages(harvest_runs: DataFrame, listing_pages: DataFrame) -> DataFrame:
-    """Pages whose records a harvest keeps: in range and before the stop page.
+def chosen_pages(harvest_runs: DataFrame, listing_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(responses, stops): the chosen response per page and each harvest's stop page.
 
-    Columns: harvest_id, page, stop_page, n_results, fetched_at, results.
+    The chosen responses (one row per page, raw body dropped) are checkpointed, so the
+    stop-page search and the kept pages read them once instead of re-reading and re-parsing
+    the recorded pages.
     """
-    responses = page_responses(listing_pages)
-    stops = stop_pages(harvest_runs, responses)
+    ensure_checkpoint_dir(listing_pages.sparkSession)
+    responses = page_responses(listing_pages).drop("body").checkpoint()
+    return responses, stop_pages(harvest_runs, responses)
+
+
+def kept_from(responses: DataFrame, stops: DataFrame) -> DataFrame:
+    """Good pages in start_page..max_page before the stop page."""
     return (
         responses.where("good")
         .join(stops, "harvest_id")
@@ -85,6 +93,14 @@ def kept_pages(harvest_runs: DataFrame, listing_pages: DataFrame) -> DataFrame:
     )
 
 
+def kept_pages(harvest_runs: DataFrame, listing_pages: DataFrame) -> DataFrame:
+    """Pages whose records a harvest keeps: in range and before the stop page.
+
+    Columns: harvest_id, page, stop_page, n_results, fetched_at, results.
+    """
+    return kept_from(*chosen_pages(harvest_runs, listing_pages))
+
+
 def listing_elements(kept: DataFrame) -> DataFrame:
     """One row per results element of kept pages: harvest_id, page, pos (1-based), record, and typed fields.
 

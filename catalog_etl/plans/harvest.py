@@ -10,11 +10,11 @@ from pyspark.sql import types as T
 
 from catalog_etl.functions.fields import name_list
 from catalog_etl.functions.text import clean_description
-from catalog_etl.operators.listing import kept_pages, listing_elements, page_responses, stop_pages
+from catalog_etl.operators.listing import chosen_pages, kept_from, kept_pages, listing_elements
 from catalog_etl.operators.lookups import chosen_lookups
 from catalog_etl.operators.numbering import number_rows
 from catalog_etl.schemas import FAILED_DESCRIPTION, RAW_RECORD_COLUMNS, RAW_RECORD_SCHEMA
-from catalog_etl.session import work_dir
+from catalog_etl.session import ensure_checkpoint_dir, work_dir
 from catalog_etl.sinks.staging import json_sink, read_staged
 from catalog_etl.sources.tables import read_table
 
@@ -177,11 +177,14 @@ class HarvestView:
     elements: DataFrame
     lookups: DataFrame
     joined: DataFrame
+    responses: DataFrame
+    stops: DataFrame
 
 
 def harvest_view(t: HarvestTables, persist_dir: str | None = None) -> HarvestView:
     """Build the view; with `persist_dir`, the chosen responses are written there before use."""
-    pages = kept_pages(t.runs, t.listing_pages)
+    responses, stops = chosen_pages(t.runs, t.listing_pages)
+    pages = kept_from(responses, stops)
     if persist_dir is not None:
         pages = persist(pages, f"{persist_dir}/kept_pages")
     elements = listing_elements(pages)
@@ -189,12 +192,16 @@ def harvest_view(t: HarvestTables, persist_dir: str | None = None) -> HarvestVie
     lookups = chosen_lookups(t.detail_responses, wanted)
     if persist_dir is not None:
         lookups = persist(lookups, f"{persist_dir}/lookups")
+    else:
+        # Read by several branches below; checkpointing parses each chosen body once.
+        ensure_checkpoint_dir(lookups.sparkSession)
+        lookups = lookups.checkpoint()
     joined = elements.join(
         lookups.withColumnRenamed("key", "id").withColumnRenamed("fetched_at", "lookup_fetched_at"),
         ["harvest_id", "id"],
         "left",
     )
-    return HarvestView(pages, elements, lookups, joined)
+    return HarvestView(pages, elements, lookups, joined, responses, stops)
 
 
 def _numbered(df: DataFrame) -> DataFrame:
@@ -284,10 +291,9 @@ def harvest_keep_failures(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 def failed_requests_table(t: HarvestTables, view: HarvestView) -> DataFrame:
     """Stop pages, kept records without an integer id, and failed lookups, each with a status."""
-    responses = page_responses(t.listing_pages)
-    stops = stop_pages(t.runs, responses).where(F.col("stop_page").isNotNull())
+    stops = view.stops.where(F.col("stop_page").isNotNull())
     stop_rows = stops.join(
-        responses.select("harvest_id", F.col("page").alias("stop_page"), "status"), ["harvest_id", "stop_page"], "left"
+        view.responses.select("harvest_id", F.col("page").alias("stop_page"), "status"), ["harvest_id", "stop_page"], "left"
     ).select(
         F.lit("page").alias("kind"),
         "harvest_id",
