@@ -28,7 +28,8 @@ def chosen_lookups(details: DataFrame, wanted: DataFrame | None = None) -> DataF
     is_ok = (F.col("status") == 200) & raw_record_fits(parsed)
     is_object = (F.col("status") == 200) & is_json_object(F.col("body"))
     has_description = F.coalesce(has_json_key(F.col("body"), "description"), F.lit(False))
-    description_value = F.from_json(F.col("body"), "description STRING").getField("description")
+    # Partial results keep a well-typed description even when another field does not fit.
+    description_value = parsed.getField("description")
     with_parts = chosen.select(
         "harvest_id",
         "key",

@@ -21,6 +21,8 @@ def build_session(app_name: str = "catalog_etl", master: str | None = None, **co
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Descriptions reach tens of KB; smaller Arrow batches keep Python worker memory bounded.
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -13,6 +13,9 @@ def json_sink(df: DataFrame, path: str, partition_by: str | None = None) -> None
 
     An empty frame still produces the folder, so an empty harvest leaves an empty dataset.
     """
+    if partition_by:
+        # Grouping rows by the partition value inside each task keeps one open file per task.
+        df = df.sortWithinPartitions(partition_by)
     writer = df.write.mode("overwrite").options(**_JSON_WRITE)
     if partition_by:
         writer = writer.partitionBy(partition_by)
