@@ -15,7 +15,7 @@ from catalog_etl.operators.lookups import chosen_lookups
 from catalog_etl.operators.numbering import number_rows
 from catalog_etl.schemas import FAILED_DESCRIPTION, RAW_RECORD_COLUMNS, RAW_RECORD_SCHEMA
 from catalog_etl.session import ensure_checkpoint_dir, work_dir
-from catalog_etl.sinks.staging import json_sink, read_staged
+from catalog_etl.sinks.staging import add_empty_partitions, json_sink, read_staged
 from catalog_etl.sources.tables import read_table
 
 
@@ -277,6 +277,7 @@ def harvest_keep_failures(spark: SparkSession, tables_dir: str, out_dir: str | N
     numbered = _numbered(view.joined.select("harvest_id", "page", "pos", "id", "record", description.alias("description")))
     staged_rows = numbered.select("harvest_id", "seq", "page", "pos", "id", "record", "description")
     json_sink(staged_rows, f"{out_dir}/staged", partition_by="harvest_id")
+    add_empty_partitions(spark, f"{out_dir}/staged", "harvest_id", t.runs, KEPT_STAGED_SCHEMA)
     staged = read_staged(spark, f"{out_dir}/staged", KEPT_STAGED_SCHEMA)
     counts = t.runs.select("harvest_id").join(
         staged.groupBy("harvest_id").agg(F.count(F.lit(1)).alias("n_records")), "harvest_id", "left"
