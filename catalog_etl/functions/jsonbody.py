@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from catalog_etl.schemas import (
     CORRUPT_COLUMN,
@@ -60,3 +64,68 @@ def parse_results(body: Column) -> Column:
 def parse_listing_element(element: Column) -> Column:
     """A listing element read leniently: each field is null when absent or of another type."""
     return F.from_json(element, LISTING_ELEMENT_SCHEMA)
+
+
+_JSON_SPACE = " \t\n\r"
+
+
+def _skip(text: str, i: int) -> int:
+    while i < len(text) and text[i] in _JSON_SPACE:
+        i += 1
+    return i
+
+
+def results_texts(body: str | None) -> list[str] | None:
+    """The exact text of each element of a JSON object's top-level `results` array, in order.
+
+    None when the body is not a JSON object with a `results` array. Values are scanned with the
+    standard decoder, so element text is cut from the body unchanged (spacing and escapes kept).
+    """
+    if body is None:
+        return None
+    decoder = json.JSONDecoder()
+    try:
+        i = _skip(body, 0)
+        if body[i] != "{":
+            return None
+        i = _skip(body, i + 1)
+        if body[i] == "}":
+            return None
+        while True:
+            key, i = decoder.raw_decode(body, i)
+            i = _skip(body, i)
+            if body[i] != ":":
+                return None
+            i = _skip(body, i + 1)
+            if key == "results" and body[i] == "[":
+                texts: list[str] = []
+                i = _skip(body, i + 1)
+                if body[i] == "]":
+                    return texts
+                while True:
+                    start = i
+                    _, i = decoder.raw_decode(body, i)
+                    texts.append(body[start:i])
+                    i = _skip(body, i)
+                    if body[i] == "]":
+                        return texts
+                    if body[i] != ",":
+                        return None
+                    i = _skip(body, i + 1)
+            _, i = decoder.raw_decode(body, i)
+            i = _skip(body, i)
+            if body[i] != ",":
+                return None
+            i = _skip(body, i + 1)
+    except (ValueError, IndexError):
+        return None
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _results_texts_udf(bodies: pd.Series) -> pd.Series:
+    return bodies.map(results_texts, na_action="ignore")
+
+
+def results_element_texts(body: Column) -> Column:
+    """Exact text of each `results` element of a listing body (array, null when unusable)."""
+    return _results_texts_udf(body)

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from catalog_etl.functions.fields import name_list
+from catalog_etl.functions.jsonbody import results_element_texts
 from catalog_etl.functions.text import clean_description
 from catalog_etl.operators.listing import chosen_pages, kept_from, kept_pages, listing_elements
 from catalog_etl.operators.lookups import chosen_lookups
 from catalog_etl.operators.numbering import number_rows
+from catalog_etl.operators.responses import latest_response
 from catalog_etl.schemas import FAILED_DESCRIPTION, RAW_RECORD_COLUMNS, RAW_RECORD_SCHEMA
 from catalog_etl.session import ensure_checkpoint_dir, work_dir
 from catalog_etl.sinks.staging import add_empty_partitions, json_sink, read_staged
@@ -261,6 +263,15 @@ def harvest_details_only(spark: SparkSession, tables_dir: str, out_dir: str | No
     return staged.select("harvest_id", "seq", *RAW_RECORD_COLUMNS)
 
 
+def element_texts(listing_pages: DataFrame, pages: DataFrame) -> DataFrame:
+    """(harvest_id, page, pos, record_text): each kept element's text exactly as in its page body."""
+    keys = ["harvest_id", "page"]
+    chosen = latest_response(listing_pages.join(pages.select(*keys), keys, "left_semi"), keys)
+    return chosen.select(*keys, F.posexplode(results_element_texts(F.col("body"))).alias("_pos", "record_text")).select(
+        *keys, (F.col("_pos") + 1).cast("int").alias("pos"), "record_text"
+    )
+
+
 def harvest_keep_failures(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Harvest every run keeping all kept listing records; each gets its description from its lookup.
 
@@ -274,7 +285,9 @@ def harvest_keep_failures(spark: SparkSession, tables_dir: str, out_dir: str | N
     description = F.when(F.coalesce(F.col("is_object"), F.lit(False)), F.col("object_description")).otherwise(
         F.lit(FAILED_DESCRIPTION)
     )
-    numbered = _numbered(view.joined.select("harvest_id", "page", "pos", "id", "record", description.alias("description")))
+    rows = view.joined.join(element_texts(t.listing_pages, view.pages), ["harvest_id", "page", "pos"], "left")
+    record = F.coalesce(F.col("record_text"), F.col("record")).alias("record")
+    numbered = _numbered(rows.select("harvest_id", "page", "pos", "id", record, description.alias("description")))
     staged_rows = numbered.select("harvest_id", "seq", "page", "pos", "id", "record", "description")
     json_sink(staged_rows, f"{out_dir}/staged", partition_by="harvest_id")
     add_empty_partitions(spark, f"{out_dir}/staged", "harvest_id", t.runs, KEPT_STAGED_SCHEMA)

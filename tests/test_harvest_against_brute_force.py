@@ -59,6 +59,9 @@ def test_harvest_keep_failures(spark, case):
         want.append((el["harvest_id"], seq[el["harvest_id"]], el["page"], el["pos"], el["id"], el["element"], desc))
     got_rows = sorted(((r.harvest_id, r.seq, r.page, r.pos, r.id, json.loads(r.record), r.description) for r in got), key=repr)
     assert got_rows == sorted(want, key=repr)
+    # Each record is cut from its page body unchanged.
+    for r in got:
+        assert r.record in ref["pages"][(r.harvest_id, r.page)]["body"]
 
 
 def test_harvest_counts(spark, case):
