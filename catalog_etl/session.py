@@ -87,20 +87,7 @@ class FileSystem:
     def rename(self, src: str, dst: str) -> bool:
         return bool(self._fs.rename(self._path(src), self._path(dst)))
 
-    def delete(self, path: str) -> bool:
-        return bool(self._fs.delete(self._path(path), True))
-
     def list_names(self, path: str) -> list[str]:
         if not self.exists(path):
             return []
         return sorted(str(s.getPath().getName()) for s in self._fs.listStatus(self._path(path)))
-
-    def write_text(self, path: str, text: str) -> None:
-        out = self._fs.create(self._path(path), True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-
-    def size(self, path: str) -> int:
-        return int(self._fs.getContentSummary(self._path(path)).getLength())
