@@ -115,3 +115,13 @@ def listing_elements(kept: DataFrame) -> DataFrame:
         "record",
         item.alias("item"),
     ).withColumn("id", F.col("item.id"))
+
+
+def page_cutoff(listing_pages: DataFrame, harvest_runs: DataFrame) -> DataFrame:
+    """The pages a harvest keeps: those in range before the first bad or unrecorded page."""
+    return kept_pages(harvest_runs, listing_pages)
+
+
+def concat_pages(kept: DataFrame) -> DataFrame:
+    """All records of the kept pages in (page, pos) order, repeats kept: an ordered union of pages."""
+    return listing_elements(kept)

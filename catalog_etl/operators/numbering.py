@@ -62,3 +62,15 @@ def number_by_key(df: DataFrame, key: str, out_col: str, n_buckets: int | None =
         bucket = F.lit(0)
     bucketed = df.withColumn("_key_bucket", bucket)
     return number_rows(bucketed, out_col, ["_key_bucket"], [F.col(key).asc()]).drop("_key_bucket")
+
+
+def arrival_index(
+    df: DataFrame, out_col: str = "seq", order_by: Sequence[str] = ("page", "pos"), group_cols: Sequence[str] = ("harvest_id",)
+) -> DataFrame:
+    """Number records 1..N per group in arrival order: the first order column is the bucket (a page)."""
+    return number_rows(df, out_col, [order_by[0]], [F.col(c).asc() for c in order_by[1:]], group_cols)
+
+
+def export_index(df: DataFrame, order_by: str = "id", out_col: str = "row_no") -> DataFrame:
+    """Number rows 1..N in ascending order of a unique key, as exported."""
+    return number_by_key(df, order_by, out_col)

@@ -13,9 +13,10 @@ from catalog_etl.functions.jsonbody import results_element_texts
 from catalog_etl.functions.text import clean_description
 from catalog_etl.operators.listing import chosen_pages, kept_from, kept_pages, listing_elements
 from catalog_etl.operators.lookups import chosen_lookups
-from catalog_etl.operators.numbering import number_rows
+from catalog_etl.operators.enrich import enrich_drop, enrich_keep
+from catalog_etl.operators.numbering import arrival_index
 from catalog_etl.operators.responses import latest_response
-from catalog_etl.schemas import FAILED_DESCRIPTION, RAW_RECORD_COLUMNS, RAW_RECORD_SCHEMA
+from catalog_etl.schemas import RAW_RECORD_COLUMNS, RAW_RECORD_SCHEMA
 from catalog_etl.session import ensure_checkpoint_dir, work_dir
 from catalog_etl.sinks.staging import add_empty_partitions, json_sink, read_staged
 from catalog_etl.sources.tables import read_table
@@ -206,15 +207,10 @@ def harvest_view(t: HarvestTables, persist_dir: str | None = None) -> HarvestVie
     return HarvestView(pages, elements, lookups, joined, responses, stops)
 
 
-def _numbered(df: DataFrame) -> DataFrame:
-    return number_rows(df, "seq", ["page"], [F.col("pos").asc()], ["harvest_id"])
-
-
 def harvested_records(view: HarvestView) -> DataFrame:
     """Records of successful lookups, all fields from the detail body, numbered per harvest."""
-    ok = view.joined.where(F.col("ok"))
-    numbered = _numbered(ok.select("harvest_id", "page", "pos", "detail"))
-    return numbered.select("harvest_id", "seq", *[F.col(f"detail.{c}").alias(c) for c in RAW_RECORD_COLUMNS])
+    enriched = enrich_drop(view.elements.select("harvest_id", "page", "pos", "id"), view.lookups)
+    return arrival_index(enriched).select("harvest_id", "seq", *RAW_RECORD_COLUMNS)
 
 
 STAGED_SCHEMA = T.StructType(
@@ -282,12 +278,10 @@ def harvest_keep_failures(spark: SparkSession, tables_dir: str, out_dir: str | N
     out_dir = out_dir or work_dir(spark, "harvest_keep_failures")
     t = HarvestTables.load(spark, tables_dir)
     view = harvest_view(t, persist_dir=f"{out_dir}/responses")
-    description = F.when(F.coalesce(F.col("is_object"), F.lit(False)), F.col("object_description")).otherwise(
-        F.lit(FAILED_DESCRIPTION)
-    )
-    rows = view.joined.join(element_texts(t.listing_pages, view.pages), ["harvest_id", "page", "pos"], "left")
+    enriched = enrich_keep(view.elements.select("harvest_id", "page", "pos", "id", "record"), view.lookups)
+    rows = enriched.join(element_texts(t.listing_pages, view.pages), ["harvest_id", "page", "pos"], "left")
     record = F.coalesce(F.col("record_text"), F.col("record")).alias("record")
-    numbered = _numbered(rows.select("harvest_id", "page", "pos", "id", record, description.alias("description")))
+    numbered = arrival_index(rows.select("harvest_id", "page", "pos", "id", record, "description"))
     staged_rows = numbered.select("harvest_id", "seq", "page", "pos", "id", "record", "description")
     json_sink(staged_rows, f"{out_dir}/staged", partition_by="harvest_id")
     add_empty_partitions(spark, f"{out_dir}/staged", "harvest_id", t.runs, KEPT_STAGED_SCHEMA)

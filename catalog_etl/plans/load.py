@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from catalog_etl.operators.flatten import flatten_records
 from catalog_etl.operators.keys import NULL_ID, load_outcomes
 from catalog_etl.schemas import STORED_COLUMNS, STORED_SCHEMA
-from catalog_etl.session import FileSystem, work_dir
+from catalog_etl.session import FileSystem, ensure_checkpoint_dir, work_dir
 from catalog_etl.sinks.table import (
     committed_units,
     ensure_table,
@@ -242,7 +242,9 @@ def staging_file_records(spark: SparkSession, tables_dir: str, out_dir: str | No
 def load_staging_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate staged JSON array files, quarantine failures, and insert-or-ignore the rest into the catalogue."""
     out_dir = out_dir or work_dir(spark, "load_staging_files")
-    checked = _staging_checked(spark, tables_dir).persist()
+    ensure_checkpoint_dir(spark)
+    # Validated once; the quarantine and the load both read this result.
+    checked = _staging_checked(spark, tables_dir).checkpoint()
     quarantined_files(checked).write.parquet(f"{out_dir}/quarantine")
     records = staged_file_records(checked, carry=("written_at", "file_name"))
     table_path = f"{out_dir}/stored"
@@ -258,7 +260,6 @@ def load_staging_files(spark: SparkSession, tables_dir: str, out_dir: str | None
         rejects_path=f"{out_dir}/rejects",
         finish=lambda df: flatten_records(df),
     )
-    checked.unpersist()
     return read_stored_table(spark, table_path, STORED_SCHEMA)
 
 

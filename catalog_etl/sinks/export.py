@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from catalog_etl.operators.numbering import number_by_key
+from catalog_etl.operators.numbering import export_index
 
 # Writing: a null is an empty field and '' is a quoted empty field; spaces, quotes, commas and
 # line breaks are kept by quoting. Reading back uses a marker no exported text holds, so that
@@ -26,7 +26,7 @@ def tabular_export(df: DataFrame, path: str, order_by: str = "id", row_col: str
     Files come out in row order: part files follow the range partitioning of the sort.
     Returns the numbered frame that was written.
     """
-    numbered = number_by_key(df, order_by, row_col)
+    numbered = export_index(df, order_by, row_col)
     ordered = numbered.select(row_col, *df.columns).orderBy(row_col)
     ordered.write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
     return ordered

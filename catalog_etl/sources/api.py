@@ -123,3 +123,35 @@ class RecordedTransport:
 
     def fetch_details(self, requests: DataFrame) -> DataFrame:
         return self._answer(requests, self.detail_responses, ["harvest_id", "key"])
+
+
+def paged_scan(
+    spark,
+    endpoint: str,
+    start_page: int = 1,
+    max_page: int = 200,
+    page_size: int = 20,
+    api_key: str | None = None,
+    concurrency: int = 8,
+    get: Callable[[str, float], tuple[int, str | None]] = urllib_get,
+) -> DataFrame:
+    """Request pages start_page..max_page of a listing endpoint in parallel: (page, status, body, fetched_at)."""
+    runs = spark.createDataFrame(
+        [(0, start_page, max_page, page_size)], "harvest_id bigint, start_page int, max_page int, page_size int"
+    )
+    transport = HttpTransport(endpoint, api_key=api_key, concurrency=concurrency, get=get)
+    return transport.fetch_pages(page_requests(runs)).drop("harvest_id")
+
+
+def keyed_lookup(
+    keys: DataFrame,
+    endpoint: str,
+    key: str = "id",
+    api_key: str | None = None,
+    concurrency: int = 8,
+    get: Callable[[str, float], tuple[int, str | None]] = urllib_get,
+) -> DataFrame:
+    """Request `{endpoint}/games/{key}` once per distinct key: (key, status, body, fetched_at)."""
+    requests = keys.select(F.lit(0).cast("bigint").alias("harvest_id"), F.col(key).cast("bigint").alias("key")).distinct()
+    transport = HttpTransport(endpoint, api_key=api_key, concurrency=concurrency, get=get)
+    return transport.fetch_details(requests).drop("harvest_id")

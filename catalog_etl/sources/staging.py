@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_etl.schemas import CORRUPT_COLUMN, RAW_RECORD_COLUMNS, RAW_RECORD_PARSE_SCHEMA
+from catalog_etl.session import ensure_checkpoint_dir
 
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
 
@@ -58,3 +59,21 @@ def staged_file_records(checked: DataFrame, carry: tuple[str, ...] = ("file_name
 def quarantined_files(checked: DataFrame) -> DataFrame:
     """(file_name, reason) for every file that loads nothing because it failed validation."""
     return checked.where(F.col("reason").isNotNull()).select("file_name", "reason")
+
+
+class StagingFileError(ValueError):
+    """Raised when a staged array file cannot be read whole with the raw record schema."""
+
+
+def json_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Records of the JSON array files under `path`, in file and position order.
+
+    Any missing, empty, malformed or mistyped file fails the scan before anything is written;
+    '[]' gives no rows.
+    """
+    ensure_checkpoint_dir(spark)
+    checked = check_array_files(read_array_files(spark, path)).checkpoint()
+    bad = quarantined_files(checked).limit(1).collect()
+    if bad:
+        raise StagingFileError(f"{bad[0].file_name}: {bad[0].reason}")
+    return staged_file_records(checked)
