@@ -24,6 +24,8 @@ def build_session(app_name: str = "catalog_etl", master: str | None = None, **co
         # Descriptions reach tens of KB; smaller Arrow batches keep Python worker memory bounded.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
         "spark.ui.enabled": "false",
+        # Iterative jobs checkpoint every round; drop checkpoint files once nothing refers to them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.showConsoleProgress": "false",
     }
     defaults.update(conf)
@@ -49,8 +51,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not _is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
     root = tempfile.mkdtemp(prefix="catalog-etl-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
+    try:
+        spark.conf.set(CHECKPOINT_CONF, root)
+    except Exception:
+        # Some sessions refuse runtime changes to core settings; the context already knows the folder.
+        pass
     return root
 
 
