@@ -107,41 +107,38 @@ class LoadStopped(RuntimeError):
     """Raised when a load is told to stop after a number of units, to exercise restarts."""
 
 
-def _unit_bounds(staged: DataFrame, after: int | None, unit_rows: int | None) -> list[tuple[int | None, int | None]]:
-    """Contiguous batch_id ranges (lo, hi] of roughly `unit_rows` rows each, from quantiles of batch_id."""
+def _unit_bounds(staged: DataFrame, after: int | None, unit_rows: int | None) -> list[tuple[int | None, int]]:
+    """Contiguous batch_id ranges (lo, hi] of roughly `unit_rows` rows each, from quantiles of batch_id.
+
+    The last range ends at the highest staged batch_id, so batches staged later form new units.
+    """
     if after is not None:
         staged = staged.where(F.col("batch_id") > after)
-    if not unit_rows:
-        return [(after, None)]
-    n_rows = staged.count()
-    n_units = max(1, -(-n_rows // unit_rows))
-    probs = [i / n_units for i in range(1, n_units)]
-    cuts = sorted({int(v) for v in staged.stat.approxQuantile("batch_id", probs, 0.001)}) if probs else []
+    stats = staged.agg(F.count(F.lit(1)).alias("n"), F.max("batch_id").alias("top")).first()
+    if not stats.n:
+        return []
+    cuts: list[int] = []
+    if unit_rows:
+        n_units = max(1, -(-stats.n // unit_rows))
+        probs = [i / n_units for i in range(1, n_units)]
+        cuts = sorted({int(v) for v in staged.stat.approxQuantile("batch_id", probs, 0.001)}) if probs else []
     bounds = []
     lo = after
-    for cut in cuts:
+    for cut in cuts + [int(stats.top)]:
         if lo is None or cut > lo:
             bounds.append((lo, cut))
             lo = cut
-    bounds.append((lo, None))
     return bounds
 
 
-def _unit_name(lo: int | None, hi: int | None) -> str:
-    return f"batches-{'start' if lo is None else lo}-{'end' if hi is None else hi}"
+def _unit_name(lo: int | None, hi: int) -> str:
+    return f"batches-{'start' if lo is None else lo}-to-{hi}"
 
 
 def _loaded_through(units: list[str]) -> int | None:
-    """The highest batch_id covered by committed units (None if none); an open-ended unit covers all."""
-    highest = None
-    for unit in units:
-        if not unit.startswith("batches-"):
-            continue
-        hi = unit.rsplit("-", 1)[1]
-        if hi == "end":
-            return float("inf")
-        highest = int(hi) if highest is None else max(highest, int(hi))
-    return highest
+    """The highest batch_id covered by committed units, None when no batch is loaded yet."""
+    his = [int(u.split("-to-")[1]) for u in units if u.startswith("batches-") and "-to-" in u]
+    return max(his) if his else None
 
 
 def load_batches(
@@ -161,27 +158,24 @@ def load_batches(
     """
     ensure_table(spark, table_path, STORED_SCHEMA, initial=stored)
     done = _loaded_through(committed_units(spark, table_path))
-    if done != float("inf"):
-        staged = distinct_staged(staged)
-        for i, (lo, hi) in enumerate(_unit_bounds(staged, done, unit_rows)):
-            if stop_after_units is not None and i >= stop_after_units:
-                raise LoadStopped(f"stopped before unit {_unit_name(lo, hi)}")
-            rows = staged
-            if lo is not None:
-                rows = rows.where(F.col("batch_id") > lo)
-            if hi is not None:
-                rows = rows.where(F.col("batch_id") <= hi)
-            insert_or_ignore(
-                spark,
-                rows,
-                table_path,
-                STORED_SCHEMA,
-                unit=_unit_name(lo, hi),
-                key="id",
-                order_by=LOAD_ORDER,
-                rejects_path=rejects_path,
-                finish=lambda df: flatten_records(df),
-            )
+    staged = distinct_staged(staged)
+    for i, (lo, hi) in enumerate(_unit_bounds(staged, done, unit_rows)):
+        if stop_after_units is not None and i >= stop_after_units:
+            raise LoadStopped(f"stopped before unit {_unit_name(lo, hi)}")
+        rows = staged.where(F.col("batch_id") <= hi)
+        if lo is not None:
+            rows = rows.where(F.col("batch_id") > lo)
+        insert_or_ignore(
+            spark,
+            rows,
+            table_path,
+            STORED_SCHEMA,
+            unit=_unit_name(lo, hi),
+            key="id",
+            order_by=LOAD_ORDER,
+            rejects_path=rejects_path,
+            finish=lambda df: flatten_records(df),
+        )
     return read_stored_table(spark, table_path, STORED_SCHEMA)
 
 

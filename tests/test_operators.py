@@ -110,3 +110,18 @@ def test_paged_scan_and_keyed_lookup_with_a_made_up_service(spark):
     keys = spark.createDataFrame([(1,), (3,), (1,)], "id bigint")
     looked = sorted((r.key, r.status) for r in keyed_lookup(keys, "https://catalogue.invalid/api", get=fake_get).collect())
     assert looked == [(1, 200), (3, 404)]
+
+
+def test_load_picks_up_batches_staged_after_a_completed_load(spark, odd):
+    from catalog_etl.plans.load import load_batches
+
+    staged = spark.read.parquet(f"{odd}/staged_games.parquet")
+    stored = spark.read.parquet(f"{odd}/stored_games.parquet")
+    top = staged.agg({"batch_id": "max"}).first()[0]
+    out = tempfile.mkdtemp(prefix="later-batches-")
+    first = load_batches(spark, staged.where(f"batch_id < {top}"), stored, f"{out}/t", f"{out}/r").count()
+    again = load_batches(spark, staged.where(f"batch_id < {top}"), stored, f"{out}/t", f"{out}/r").count()
+    final = load_batches(spark, staged, stored, f"{out}/t", f"{out}/r").count()
+    fresh = load_batches(spark, staged, stored, f"{out}/u", f"{out}/s").count()
+    assert first == again
+    assert final == fresh
