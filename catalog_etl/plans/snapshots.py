@@ -43,7 +43,7 @@ def latest_details(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     path = f"{out_dir}/snapshot"
     first = merge_snapshot(spark, flat, path, "id", [F.col("fetched_at").desc()])
     second = merge_snapshot(spark, flat, path, "id", [F.col("fetched_at").desc()])
-    if second.exceptAll(first).limit(1).count():
+    if second.exceptAll(first).limit(1).count() or first.exceptAll(second).limit(1).count():
         raise RuntimeError("rerunning the snapshot merge changed it")
     return second
 

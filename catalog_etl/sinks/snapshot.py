@@ -34,7 +34,8 @@ def merge_snapshot(
 ) -> DataFrame:
     """Merge `incoming` into the snapshot at `path`; per key the first row under `newer_first` wins.
 
-    Ties keep the stored row, so rerunning a merge changes nothing.
+    Ties keep the stored row, so rerunning a merge changes nothing; when no incoming row wins,
+    no new version is written.
     """
     current = read_snapshot(spark, path)
     incoming = incoming.withColumn("_from_snapshot", F.lit(0))
@@ -43,6 +44,8 @@ def merge_snapshot(
     else:
         merged = incoming
     winners = first_row_per_key(merged, [key], list(newer_first) + [F.col("_from_snapshot").desc()])
+    if current is not None and not winners.where(F.col("_from_snapshot") == 0).limit(1).count():
+        return current
     versions = _versions(spark, path)
     next_version = (versions[-1] + 1) if versions else 1
     commit_unit(spark, winners.drop("_from_snapshot"), path, f"{_VERSION}{next_version:06d}")
