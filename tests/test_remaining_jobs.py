@@ -64,8 +64,9 @@ def test_predict_missing_metacritic_reports_and_bounds(spark, sf001):
     assert len(rows) == missing
     assert all(0.0 <= r.predicted <= 100.0 for r in rows)
     report = spark.read.parquet(f"{out}/report").first()
-    chosen = report.model_mae if report.chosen == "model" else report.median_mae
-    assert chosen <= report.baseline_mae
+    errors = {"boosted": report.model_mae, "linear": report.linear_mae, "median": report.median_mae, "mean": report.baseline_mae}
+    assert errors[report.chosen] <= report.baseline_mae
+    assert errors[report.chosen] == min(errors.values())
 
 
 def test_topic_clusters_cover_every_game(spark, odd):
