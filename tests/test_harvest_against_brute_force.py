@@ -77,6 +77,12 @@ def test_harvest_counts(spark, case):
         assert got[h]["kept_rows"] == len(recs)
         assert got[h]["failed_rows"] == len(els) - len(recs)
         assert got[h]["default_rows"] == sum(1 for r in recs if not r["_has_description"])
+        failed = set()
+        for i in {e["id"] for e in els if e["id"] is not None}:
+            resp = ref["details"].get((h, i))
+            if resp is None or resp["status"] != 200 or not bf.fits(bf.load_json(resp["body"])):
+                failed.add(i)
+        assert got[h]["failed_ids"] == len(failed)
 
 
 def test_load_staged_batches(spark, case):
