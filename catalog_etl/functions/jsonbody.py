@@ -35,9 +35,32 @@ def parse_raw_record(body: Column) -> Column:
     return F.from_json(body, RAW_RECORD_PARSE_SCHEMA, _PARSE_OPTIONS)
 
 
-def raw_record_fits(parsed: Column) -> Column:
-    """True when a parsed body was a JSON object whose fields all fit the raw record types."""
-    return F.coalesce(parsed.isNotNull() & parsed.getField(CORRUPT_COLUMN).isNull(), F.lit(False))
+TEXT_FIELDS = ("slug", "name", "released", "background_image", "description")
+
+
+def text_fields_are_strings(body: Column) -> Column:
+    """True unless a top-level text field holds a non-string JSON value (null and absent are fine).
+
+    The JSON reader turns a number in a text field into its text, so the body is also read as a
+    VARIANT, whose per-field type tells a string from a number, object or array.
+    """
+    value = F.try_parse_json(body)
+    ok = F.lit(True)
+    for name in TEXT_FIELDS:
+        kind = F.schema_of_variant(F.try_variant_get(value, f"$.{name}", "variant"))
+        ok = ok & F.coalesce(kind.isin("STRING", "VOID"), F.lit(True))
+    return ok
+
+
+def raw_record_fits(parsed: Column, body: Column | None = None) -> Column:
+    """True when a parsed body was a JSON object whose fields all fit the raw record types.
+
+    With `body`, text fields must also hold JSON strings.
+    """
+    fits = F.coalesce(parsed.isNotNull() & parsed.getField(CORRUPT_COLUMN).isNull(), F.lit(False))
+    if body is not None:
+        fits = fits & text_fields_are_strings(body)
+    return fits
 
 
 def raw_record_columns(parsed: Column, body: Column) -> list[Column]:

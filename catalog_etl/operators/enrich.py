@@ -17,7 +17,7 @@ def project_details(responses: DataFrame, body: str = "body") -> DataFrame:
     An absent field is null, except an absent description, which gets the default text.
     """
     parsed = responses.where(F.col("status") == 200).withColumn("_parsed", parse_raw_record(F.col(body)))
-    kept = parsed.where(raw_record_fits(F.col("_parsed")))
+    kept = parsed.where(raw_record_fits(F.col("_parsed"), F.col(body)))
     others = [c for c in responses.columns if c not in RAW_RECORD_COLUMNS and c != body]
     return kept.select(*others, *raw_record_columns(F.col("_parsed"), F.col(body)))
 

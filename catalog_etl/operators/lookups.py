@@ -25,7 +25,7 @@ def chosen_lookups(details: DataFrame, wanted: DataFrame | None = None) -> DataF
         details = details.join(keys, ["harvest_id", "key"], "left_semi")
     chosen = latest_response(details, ["harvest_id", "key"])
     parsed = parse_raw_record(F.col("body"))
-    is_ok = (F.col("status") == 200) & raw_record_fits(parsed)
+    is_ok = (F.col("status") == 200) & raw_record_fits(parsed, F.col("body"))
     is_object = (F.col("status") == 200) & is_json_object(F.col("body"))
     has_description = F.coalesce(has_json_key(F.col("body"), "description"), F.lit(False))
     # Partial results keep a well-typed description even when another field does not fit.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalog_etl.functions.jsonbody import text_fields_are_strings
 from catalog_etl.schemas import CORRUPT_COLUMN, RAW_RECORD_COLUMNS, RAW_RECORD_PARSE_SCHEMA
 from catalog_etl.session import ensure_checkpoint_dir
 
@@ -27,8 +28,12 @@ def check_array_files(files: DataFrame) -> DataFrame:
     elements = F.from_json(F.col("content"), "ARRAY<STRING>")
     parsed = F.transform(F.col("_elements"), lambda e: F.from_json(e, RAW_RECORD_PARSE_SCHEMA, _PARSE_OPTIONS))
     first_bad = F.array_position(
-        F.transform(
-            F.col("_parsed"), lambda r: F.coalesce(r.isNull() | r.getField(CORRUPT_COLUMN).isNotNull(), F.lit(True))
+        F.zip_with(
+            F.col("_parsed"),
+            F.col("_elements"),
+            lambda r, e: F.coalesce(
+                r.isNull() | r.getField(CORRUPT_COLUMN).isNotNull() | ~text_fields_are_strings(e), F.lit(True)
+            ),
         ),
         F.lit(True),
     )

@@ -65,7 +65,7 @@ def stream_failed_lookups(spark: SparkSession, tables_dir: str, out_dir: str | N
     """
     out_dir = out_dir or work_dir(spark, "stream_failed_lookups")
     stream = table_stream(spark, tables_dir, "detail_responses")
-    ok = (F.col("status") == 200) & raw_record_fits(parse_raw_record(F.col("body")))
+    ok = (F.col("status") == 200) & raw_record_fits(parse_raw_record(F.col("body")), F.col("body"))
     rows = stream.select(
         "harvest_id",
         "key",
@@ -196,7 +196,7 @@ def stream_load_details(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out_dir = out_dir or work_dir(spark, "stream_load_details")
     stream = table_stream(spark, tables_dir, "detail_responses")
     parsed = stream.where(F.col("status") == 200).withColumn("_parsed", parse_raw_record(F.col("body")))
-    counted = parsed.where(raw_record_fits(F.col("_parsed"))).select(
+    counted = parsed.where(raw_record_fits(F.col("_parsed"), F.col("body"))).select(
         "fetched_at", "body", *raw_record_columns(F.col("_parsed"), F.col("body"))
     ).where(F.col("id").isNotNull())
     stored = read_table(spark, tables_dir, "stored_games")

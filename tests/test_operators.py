@@ -125,3 +125,15 @@ def test_load_picks_up_batches_staged_after_a_completed_load(spark, odd):
     fresh = load_batches(spark, staged, stored, f"{out}/u", f"{out}/s").count()
     assert first == again
     assert final == fresh
+
+
+def test_numbers_in_text_fields_do_not_fit(spark):
+    # Made-up bodies: a numeric slug, a string rating, and one clean record.
+    rows = [(1, 200, '{"id": 1, "slug": 5}'), (2, 200, '{"id": 2, "rating": "4.5"}'), (3, 200, '{"id": 3, "slug": "ok", "name": null}')]
+    got = [r.key for r in project_details(spark.createDataFrame(rows, "key bigint, status int, body string")).collect()]
+    assert got == [3]
+    folder = tempfile.mkdtemp(prefix="array-files-")
+    with open(os.path.join(folder, "a.json"), "w") as f:
+        f.write('[{"id": 1, "name": 7}]')
+    with pytest.raises(StagingFileError):
+        json_scan(spark, folder)
