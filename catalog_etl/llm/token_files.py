@@ -30,16 +30,16 @@ STORED = np.arange(4) <= (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3)
 
 def encode_block(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """(ranks, control, data) of a block's ids."""
-    values, codes, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank_of = np.empty(len(values), ID)
-    rank_of[order] = np.arange(len(values))
-    ranks = rank_of[codes]
+    counts = np.bincount(ids)
+    order = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    rank_of = np.zeros(len(counts), ID)
+    rank_of[order] = np.arange(len(order))
+    ranks = rank_of[ids]
     more = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     quads = np.concatenate([more, np.zeros(-len(more) % 4, np.uint8)]).reshape(-1, 4)
     control = (quads << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
     data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) <= more[:, None]]
-    return values[order].astype(ID).tobytes(), control.tobytes(), data.tobytes()
+    return order.astype(ID).tobytes(), control.tobytes(), data.tobytes()
 
 
 def decode_block(ranks: bytes, control: bytes, data: bytes, n: int) -> np.ndarray:

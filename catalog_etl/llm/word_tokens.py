@@ -13,6 +13,7 @@ import numpy as np
 CACHED_WORDS = 1_000_000
 CACHED_LENGTH = 48
 ID = np.dtype("<u4")
+LATIN_END = "\u0250"
 
 
 class WordEncoder(dict):
@@ -20,9 +21,12 @@ class WordEncoder(dict):
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.merge = self.tokenizer.model.tokenize
+        self.spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
     def __missing__(self, word: str) -> bytes:
         # The tokenizer lowers case and cuts between a letter and a stop, so longer forms reuse the plain word's ids.
@@ -30,6 +34,10 @@ class WordEncoder(dict):
             ids, kept = self[word[:-1]] + self[word[-1]], 8
         elif word.isalpha() and "Σ" not in word and (lower := word.lower()) != word:
             ids, kept = self[lower], 8
+        elif word.isalpha() and max(word) < LATIN_END:
+            # Nothing is left to normalize or to cut in a lower-case Latin word, so it goes straight to the merges.
+            spelled = word if word.isascii() else self.spell(word)[0][0]
+            ids, kept = np.array([t.id for t in self.merge(spelled)], ID).tobytes(), CACHED_LENGTH
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, ID).tobytes()
             kept = CACHED_LENGTH
