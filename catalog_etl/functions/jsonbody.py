@@ -22,9 +22,21 @@ from catalog_etl.functions.fields import get_or_default
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
 
 
+def is_one_json_value(text: Column) -> Column:
+    """True when the text is one well-formed JSON value and nothing else.
+
+    Spark's readers stop after the first value and accept some non-JSON (single quotes, bare NaN).
+    Read strictly between two fields of an outer object, anything too much or too little breaks that
+    object. An object that repeats a key is ambiguous and counts as malformed.
+    """
+    framed = F.concat(F.lit('{"body":'), text, F.lit(',"end":0}'))
+    whole = F.json_object_keys(framed) == F.array(F.lit("body"), F.lit("end"))
+    return F.coalesce(F.try_parse_json(framed).isNotNull() & whole, F.lit(False))
+
+
 def is_json_object(body: Column) -> Column:
     """True when the text is one well-formed JSON object."""
-    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False)) & is_one_json_value(body)
 
 
 def parse_raw_record(body: Column) -> Column:
@@ -36,31 +48,32 @@ def parse_raw_record(body: Column) -> Column:
 
 
 TEXT_FIELDS = ("slug", "name", "released", "background_image", "description")
+TAG_FIELDS = ("parent_platforms", "genres")
 
 
-def text_fields_are_strings(body: Column) -> Column:
-    """True unless a top-level text field holds a non-string JSON value (null and absent are fine).
+def kind_of_field(value: Column, path: str) -> Column:
+    """The type of a field of a VARIANT as Spark names it; null if the field is absent."""
+    return F.schema_of_variant(F.try_variant_get(value, path, "variant"))
 
-    The JSON reader turns a number in a text field into its text, so the body is also read as a
-    VARIANT, whose per-field type tells a string from a number, object or array.
+
+def fields_have_their_types(value: Column) -> Column:
+    """True unless a text field or a platform or genre name holds a non-string, or the rating holds a string.
+
+    The JSON reader turns a number in a text field into its text and the text "NaN" into a number, so
+    the types are taken from the record as a VARIANT. Null and absent fields are fine.
     """
-    value = F.try_parse_json(body)
-    ok = F.lit(True)
+    ok = F.coalesce(kind_of_field(value, "$.rating") != "STRING", F.lit(True))
     for name in TEXT_FIELDS:
-        kind = F.schema_of_variant(F.try_variant_get(value, f"$.{name}", "variant"))
-        ok = ok & F.coalesce(kind.isin("STRING", "VOID"), F.lit(True))
+        ok = ok & F.coalesce(kind_of_field(value, f"$.{name}").isin("STRING", "VOID"), F.lit(True))
+    for name in TAG_FIELDS:
+        ok = ok & F.coalesce(~kind_of_field(value, f"$.{name}").rlike(r"[<,] ?name: (?!STRING|VOID)"), F.lit(True))
     return ok
 
 
-def raw_record_fits(parsed: Column, body: Column | None = None) -> Column:
-    """True when a parsed body was a JSON object whose fields all fit the raw record types.
-
-    With `body`, text fields must also hold JSON strings.
-    """
+def raw_record_fits(parsed: Column, body: Column) -> Column:
+    """True when a body, parsed as a raw record, is one JSON object whose fields all fit the record's types."""
     fits = F.coalesce(parsed.isNotNull() & parsed.getField(CORRUPT_COLUMN).isNull(), F.lit(False))
-    if body is not None:
-        fits = fits & text_fields_are_strings(body)
-    return fits
+    return fits & is_json_object(body) & fields_have_their_types(F.try_parse_json(body))
 
 
 def raw_record_columns(parsed: Column, body: Column) -> list[Column]:

@@ -10,9 +10,8 @@ from catalog_etl.operators.keys import NULL_ID, load_outcomes
 from catalog_etl.schemas import STORED_COLUMNS, STORED_SCHEMA
 from catalog_etl.session import FileSystem, ensure_checkpoint_dir, work_dir
 from catalog_etl.sinks.table import (
-    committed_units,
     ensure_table,
-    insert_or_ignore,
+    load_new_sources,
     read_table as read_stored_table,
 )
 from catalog_etl.sources.staging import check_array_files, quarantined_files, staged_file_records
@@ -107,38 +106,13 @@ class LoadStopped(RuntimeError):
     """Raised when a load is told to stop after a number of units, to exercise restarts."""
 
 
-def _unit_bounds(staged: DataFrame, after: int | None, unit_rows: int | None) -> list[tuple[int | None, int]]:
-    """Contiguous batch_id ranges (lo, hi] of roughly `unit_rows` rows each, from quantiles of batch_id.
-
-    The last range ends at the highest staged batch_id, so batches staged later form new units.
-    """
-    if after is not None:
-        staged = staged.where(F.col("batch_id") > after)
-    stats = staged.agg(F.count(F.lit(1)).alias("n"), F.max("batch_id").alias("top")).first()
-    if not stats.n:
-        return []
+def _unit_bounds(staged: DataFrame, unit_rows: int | None) -> list[tuple[int | None, int | None]]:
+    """Contiguous batch_id ranges (lo, hi] of roughly `unit_rows` rows each, open at both ends."""
     cuts: list[int] = []
-    if unit_rows:
-        n_units = max(1, -(-stats.n // unit_rows))
-        probs = [i / n_units for i in range(1, n_units)]
-        cuts = sorted({int(v) for v in staged.stat.approxQuantile("batch_id", probs, 0.001)}) if probs else []
-    bounds = []
-    lo = after
-    for cut in cuts + [int(stats.top)]:
-        if lo is None or cut > lo:
-            bounds.append((lo, cut))
-            lo = cut
-    return bounds
-
-
-def _unit_name(lo: int | None, hi: int) -> str:
-    return f"batches-{'start' if lo is None else lo}-to-{hi}"
-
-
-def _loaded_through(units: list[str]) -> int | None:
-    """The highest batch_id covered by committed units, None when no batch is loaded yet."""
-    his = [int(u.split("-to-")[1]) for u in units if u.startswith("batches-") and "-to-" in u]
-    return max(his) if his else None
+    if unit_rows and (n_units := -(-staged.count() // unit_rows)) > 1:
+        shares = [i / n_units for i in range(1, n_units)]
+        cuts = sorted({int(v) for v in staged.stat.approxQuantile("batch_id", shares, 0.001)})
+    return list(zip([None, *cuts], [*cuts, None]))
 
 
 def load_batches(
@@ -152,29 +126,20 @@ def load_batches(
 ) -> DataFrame:
     """Insert-or-ignore staged batches into the table at `table_path`, in batch_id order.
 
-    The table is created from `stored` if absent. Batches load in units of whole batches; each
-    committed unit is recorded by its folder name, so a restart skips loaded batches and a
-    second run adds nothing. Returns the table.
+    The table is created from `stored` if absent. Batches load in units of whole batches, and every
+    loaded batch is recorded: a restart skips those, a second run adds nothing, and a batch that
+    arrives after later ones still loads. Returns the table.
     """
     ensure_table(spark, table_path, STORED_SCHEMA, initial=stored)
-    done = _loaded_through(committed_units(spark, table_path))
     staged = distinct_staged(staged)
-    for i, (lo, hi) in enumerate(_unit_bounds(staged, done, unit_rows)):
+    for i, (lo, hi) in enumerate(_unit_bounds(staged, unit_rows)):
         if stop_after_units is not None and i >= stop_after_units:
-            raise LoadStopped(f"stopped before unit {_unit_name(lo, hi)}")
-        rows = staged.where(F.col("batch_id") <= hi)
+            raise LoadStopped(f"stopped after {i} units")
+        rows = staged if hi is None else staged.where(F.col("batch_id") <= hi)
         if lo is not None:
             rows = rows.where(F.col("batch_id") > lo)
-        insert_or_ignore(
-            spark,
-            rows,
-            table_path,
-            STORED_SCHEMA,
-            unit=_unit_name(lo, hi),
-            key="id",
-            order_by=LOAD_ORDER,
-            rejects_path=rejects_path,
-            finish=lambda df: flatten_records(df),
+        load_new_sources(
+            spark, rows, table_path, STORED_SCHEMA, "batch_id", "id", LOAD_ORDER, rejects_path, flatten_records
         )
     return read_stored_table(spark, table_path, STORED_SCHEMA)
 
@@ -229,30 +194,27 @@ def staging_file_records(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Records of every valid staged JSON array file, in order; invalid files go to a quarantine table."""
     out_dir = out_dir or work_dir(spark, "staging_file_records")
     checked = _staging_checked(spark, tables_dir)
-    quarantined_files(checked).write.parquet(f"{out_dir}/quarantine")
+    quarantined_files(checked).write.mode("append").parquet(f"{out_dir}/quarantine")
     return staged_file_records(checked)
 
 
 def load_staging_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate staged JSON array files, quarantine failures, and insert-or-ignore the rest into the catalogue."""
+    """Validate staged JSON array files, quarantine failures, and insert-or-ignore the rest into the catalogue.
+
+    Run again with the same output folder, it loads the files that are new; each run adds the invalid
+    files that it met to the quarantine table.
+    """
     out_dir = out_dir or work_dir(spark, "load_staging_files")
     ensure_checkpoint_dir(spark)
     # Validated once; the quarantine and the load both read this result.
     checked = _staging_checked(spark, tables_dir).checkpoint()
-    quarantined_files(checked).write.parquet(f"{out_dir}/quarantine")
+    quarantined_files(checked).write.mode("append").parquet(f"{out_dir}/quarantine")
     records = staged_file_records(checked, carry=("written_at", "file_name"))
     table_path = f"{out_dir}/stored"
     ensure_table(spark, table_path, STORED_SCHEMA, initial=read_table(spark, tables_dir, "stored_games"))
-    insert_or_ignore(
-        spark,
-        records,
-        table_path,
-        STORED_SCHEMA,
-        unit="staging-files",
-        key="id",
-        order_by=("written_at", "file_name", "pos"),
-        rejects_path=f"{out_dir}/rejects",
-        finish=lambda df: flatten_records(df),
+    order = ("written_at", "file_name", "pos")
+    load_new_sources(
+        spark, records, table_path, STORED_SCHEMA, "file_name", "id", order, f"{out_dir}/rejects", flatten_records
     )
     return read_stored_table(spark, table_path, STORED_SCHEMA)
 

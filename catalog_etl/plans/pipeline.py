@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +21,7 @@ from catalog_etl.plans.harvest import (
 from catalog_etl.schemas import RAW_RECORD_COLUMNS, STORED_SCHEMA
 from catalog_etl.session import work_dir
 from catalog_etl.sinks.staging import json_sink, read_staged
-from catalog_etl.sinks.table import commit_unit, committed_units, ensure_table, insert_or_ignore
+from catalog_etl.sinks.table import commit_unit, committed_units, ensure_table, load_new_sources
 from catalog_etl.sinks.table import read_table as read_stored_table
 from catalog_etl.sources.api import RecordedTransport, page_requests
 from catalog_etl.sources.tables import read_table
@@ -71,7 +73,8 @@ def fetch_details(spark: SparkSession, tables_dir: str, transport=None, out_dir:
     """
     out_dir = out_dir or work_dir(spark, "fetch_details")
     transport = transport or RecordedTransport(detail_responses=read_table(spark, tables_dir, "detail_responses"))
-    requests = listed_ids(read_table(spark, tables_dir, "listing_pages"))
+    listed = listed_ids(read_table(spark, tables_dir, "listing_pages"))
+    requests = listed.groupBy("key").agg(F.min("harvest_id").alias("harvest_id"))  # the first harvest asks for all
     return persist(transport.fetch_details(requests), out_dir)
 
 
@@ -189,24 +192,18 @@ def harvest_to_stored_table(spark: SparkSession, tables_dir: str, out_dir: str |
     """
     out_dir = out_dir or work_dir(spark, "harvest_to_stored_table")
     t = HarvestTables.load(spark, tables_dir)
-    view = harvest_view(t, persist_dir=f"{out_dir}/responses")
-    json_sink(harvested_records(view), f"{out_dir}/staged", partition_by="harvest_id")
-    failed_requests_table(t, view).write.parquet(f"{out_dir}/report_failed_requests")
-    staged = read_staged(spark, f"{out_dir}/staged", STAGED_SCHEMA).join(
+    run_dir = f"{out_dir}/runs/{uuid.uuid4().hex[:12]}"  # each run keeps its own responses and staged records
+    view = harvest_view(t, persist_dir=f"{run_dir}/responses")
+    json_sink(harvested_records(view), f"{run_dir}/staged", partition_by="harvest_id")
+    failed_requests_table(t, view).write.mode("append").parquet(f"{out_dir}/report_failed_requests")
+    staged = read_staged(spark, f"{run_dir}/staged", STAGED_SCHEMA).join(
         t.runs.select("harvest_id", "started_at"), "harvest_id"
     )
     table_path = f"{out_dir}/stored"
     ensure_table(spark, table_path, STORED_SCHEMA, initial=read_table(spark, tables_dir, "stored_games"))
-    insert_or_ignore(
-        spark,
-        staged,
-        table_path,
-        STORED_SCHEMA,
-        unit="harvest",
-        key="id",
-        order_by=("started_at", "harvest_id", "seq"),
-        rejects_path=f"{out_dir}/rejects",
-        finish=lambda df: flatten_records(df),
+    order = ("started_at", "harvest_id", "seq")
+    load_new_sources(
+        spark, staged, table_path, STORED_SCHEMA, "harvest_id", "id", order, f"{out_dir}/rejects", flatten_records
     )
     return read_stored_table(spark, table_path, STORED_SCHEMA)
 

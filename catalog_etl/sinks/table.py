@@ -94,3 +94,35 @@ def insert_or_ignore(
     if finish is not None:
         fresh = finish(fresh)
     return commit_unit(spark, fresh.select(*[f.name for f in schema.fields]), table_path, unit)
+
+
+def load_new_sources(
+    spark: SparkSession,
+    batch: DataFrame,
+    table_path: str,
+    schema: T.StructType,
+    source: str,
+    key: str,
+    order_by: tuple[str, ...],
+    rejects_path: str,
+    finish: Callable[[DataFrame], DataFrame],
+) -> bool:
+    """Insert-or-ignore the rows of sources (batches, files, harvests) that no earlier load took in.
+
+    The column `source` names each row's source. Loaded sources are recorded beside the table one by
+    one, so those that arrive late or out of order still load, and loading all of them again changes
+    nothing. Returns True when there was something new.
+    """
+    loaded_path = f"{table_path}-loaded-{source}"
+    if committed_units(spark, loaded_path):
+        loaded = read_table(spark, loaded_path, batch.select(source).schema)
+        batch = batch.join(loaded, source, "left_anti")
+    sources = batch.select(source).distinct()
+    n, mark = sources.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(source))).first()
+    if not n:
+        return False
+    # The name depends on the sources alone: a load that stopped before it recorded them finds its own unit again.
+    unit = f"{source}-{n}-{mark % (1 << 64):016x}"
+    insert_or_ignore(spark, batch, table_path, schema, unit, key, order_by, rejects_path, finish)
+    commit_unit(spark, sources, loaded_path, unit)
+    return True

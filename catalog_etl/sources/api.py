@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalog_etl.operators.responses import latest_response
+from catalog_etl.session import work_dir
 
 RESPONSE_COLUMNS = "status int, body string, fetched_at timestamp"
 
@@ -125,6 +126,13 @@ class RecordedTransport:
         return self._answer(requests, self.detail_responses, ["harvest_id", "key"])
 
 
+def _kept(responses: DataFrame, label: str) -> DataFrame:
+    """The responses from a table written once, so that reading them again sends no request again."""
+    path = work_dir(responses.sparkSession, label)
+    responses.write.parquet(path)
+    return responses.sparkSession.read.parquet(path)
+
+
 def paged_scan(
     spark,
     endpoint: str,
@@ -140,7 +148,7 @@ def paged_scan(
         [(0, start_page, max_page, page_size)], "harvest_id bigint, start_page int, max_page int, page_size int"
     )
     transport = HttpTransport(endpoint, api_key=api_key, concurrency=concurrency, get=get)
-    return transport.fetch_pages(page_requests(runs)).drop("harvest_id")
+    return _kept(transport.fetch_pages(page_requests(runs)).drop("harvest_id"), "pages")
 
 
 def keyed_lookup(
@@ -154,4 +162,4 @@ def keyed_lookup(
     """Request `{endpoint}/games/{key}` once per distinct key: (key, status, body, fetched_at)."""
     requests = keys.select(F.lit(0).cast("bigint").alias("harvest_id"), F.col(key).cast("bigint").alias("key")).distinct()
     transport = HttpTransport(endpoint, api_key=api_key, concurrency=concurrency, get=get)
-    return transport.fetch_details(requests).drop("harvest_id")
+    return _kept(transport.fetch_details(requests).drop("harvest_id"), "details")

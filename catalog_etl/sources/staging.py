@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_etl.functions.jsonbody import text_fields_are_strings
+from catalog_etl.functions.jsonbody import fields_have_their_types, is_one_json_value
 from catalog_etl.schemas import CORRUPT_COLUMN, RAW_RECORD_COLUMNS, RAW_RECORD_PARSE_SCHEMA
 from catalog_etl.session import ensure_checkpoint_dir
 
@@ -25,14 +25,19 @@ def check_array_files(files: DataFrame) -> DataFrame:
     A file is valid when its content is one JSON array whose elements are objects whose fields
     fit the raw record types. `[]` is valid and holds no records.
     """
-    elements = F.from_json(F.col("content"), "ARRAY<STRING>")
+    elements = F.when(is_one_json_value(F.col("content")), F.from_json(F.col("content"), "ARRAY<STRING>"))
+    values = F.try_variant_get(F.try_parse_json("content"), "$", "array<variant>")
     parsed = F.transform(F.col("_elements"), lambda e: F.from_json(e, RAW_RECORD_PARSE_SCHEMA, _PARSE_OPTIONS))
     first_bad = F.array_position(
         F.zip_with(
             F.col("_parsed"),
-            F.col("_elements"),
-            lambda r, e: F.coalesce(
-                r.isNull() | r.getField(CORRUPT_COLUMN).isNotNull() | ~text_fields_are_strings(e), F.lit(True)
+            F.col("_values"),
+            lambda r, value: F.coalesce(
+                r.isNull()
+                | r.getField(CORRUPT_COLUMN).isNotNull()
+                | ~F.schema_of_variant(value).startswith("OBJECT")
+                | ~fields_have_their_types(value),
+                F.lit(True),
             ),
         ),
         F.lit(True),
@@ -40,6 +45,7 @@ def check_array_files(files: DataFrame) -> DataFrame:
     checked = (
         files.withColumn("_is_array", F.coalesce(F.col("content").rlike(r"^[ \t\r\n]*\["), F.lit(False)))
         .withColumn("_elements", F.when(F.col("_is_array"), elements))
+        .withColumn("_values", F.when(F.col("_is_array"), values))
         .withColumn("_parsed", parsed)
         .withColumn("_first_bad", first_bad)
     )
@@ -49,7 +55,7 @@ def check_array_files(files: DataFrame) -> DataFrame:
         .when(F.col("_elements").isNull(), F.lit("malformed JSON"))
         .when(F.col("_first_bad") > 0, F.concat(F.lit("record "), F.col("_first_bad").cast("string"), F.lit(" does not fit the schema")))
     )
-    return checked.select("*", reason.alias("reason")).drop("_is_array", "_elements", "_first_bad")
+    return checked.select("*", reason.alias("reason")).drop("_is_array", "_elements", "_values", "_first_bad")
 
 
 def staged_file_records(checked: DataFrame, carry: tuple[str, ...] = ("file_name",)) -> DataFrame:

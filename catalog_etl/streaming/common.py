@@ -14,17 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_etl.operators.responses import first_row_per_key
+from catalog_etl.session import FileSystem
 from catalog_etl.sinks.table import UNIT_COLUMN, commit_unit, committed_units
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table `name` (files named `name*.parquet`) arriving in `folder`."""
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Stream the table `<folder>/<name>.parquet`: the files of that folder as they arrive, or the one file of that name."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if FileSystem(spark, path).is_folder(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def change_log_writer(log_path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
