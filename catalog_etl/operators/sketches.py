@@ -6,6 +6,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalog_etl.session import work_dir
+
 
 def _prune(counts: pd.Series, k: int) -> pd.Series:
     """Misra-Gries reduction: subtract the (k+1)-th largest count from all and keep positives."""
@@ -44,6 +46,10 @@ def frequent_items(df: DataFrame, key: str, counters: int = 2000) -> DataFrame:
         yield pd.DataFrame({"item": pd.Series([None], dtype="object"), "weight": [0], "part_rows": [total]})
 
     summaries = df.select(key).mapInPandas(summarise, f"item {key_type}, weight bigint, part_rows bigint")
+    # The small summaries are kept, so the table is scanned once though they are read twice.
+    path = work_dir(df.sparkSession, "frequent-items")
+    summaries.write.parquet(path)
+    summaries = df.sparkSession.read.parquet(path)
     merged = summaries.groupBy("item").agg(F.sum("weight").alias("approx_rows"), F.sum("part_rows").alias("rows"))
     total = merged.where(F.col("item").isNull()).select(F.col("rows").alias("n_total"))
     items = merged.where(F.col("item").isNotNull()).select(F.col("item").alias(key), "approx_rows")
