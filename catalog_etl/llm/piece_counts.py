@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-CACHED_UNITS = 400_000
+CACHED_UNITS = 1_000_000
 CACHED_LENGTH = 48
 
 
@@ -34,8 +34,14 @@ class PieceCounter(dict):
         # No piece spans a line break or a space inside it, so no merge does: those are safe cuts.
         self.units = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+" if whole else r"(?s).+").findall
 
+        #: Whether no piece joins a stop to the letter before it, so that a word and its stop count apart.
+        self.stops_apart = not any(a.isalpha() and b in ".," for p in ranks for a, b in zip(p, p[1:]))
+
     def __missing__(self, unit: str) -> int:
-        count = self.merged(unit)
+        if self.stops_apart and unit[-1] in ".," and unit[-2:-1].isalpha():
+            count = self[unit[:-1]] + self[unit[-1]]
+        else:
+            count = self.merged(unit)
         if len(self) < CACHED_UNITS and len(unit) <= CACHED_LENGTH:
             self[unit] = count
         return count
