@@ -1,6 +1,6 @@
 """The DuckDB statements of the jobs that have one, by job name."""
 
-from catalog_etl.plans import catalogue, exports, harvest, load, responses
+from catalog_etl.plans import catalogue, exports, harvest, latency, load, responses, search
 
 ORACLE_SQL = {
     "games_per_release_year": catalogue.GAMES_PER_RELEASE_YEAR_SQL,
@@ -17,6 +17,8 @@ ORACLE_SQL = {
     "refetch_counts": responses.REFETCH_COUNTS_SQL,
     "detail_id_redirects": responses.DETAIL_ID_REDIRECTS_SQL,
     "harvest_durations": harvest.HARVEST_DURATIONS_SQL,
+    "harvest_page_latency": latency.HARVEST_PAGE_LATENCY_SQL,
+    "game_search_index": search.GAME_SEARCH_INDEX_SQL,
     "new_stored_rows": load.NEW_STORED_ROWS_SQL,
     "staged_row_outcomes": load.STAGED_ROW_OUTCOMES_SQL,
     "load_summary_per_batch": load.LOAD_SUMMARY_PER_BATCH_SQL,

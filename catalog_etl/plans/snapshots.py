@@ -25,27 +25,26 @@ def counted_details(details: DataFrame) -> DataFrame:
     return rows.where(F.col("id").isNotNull())
 
 
+def latest_first() -> list:
+    """Latest fetch first; ties go to the smallest body."""
+    return [F.col("fetched_at").desc(), F.col("body").asc()]
+
+
 def latest_per_game(details: DataFrame) -> DataFrame:
     """Each game's counted response with the latest fetched_at (ties to the smallest body)."""
-    return first_row_per_key(
-        counted_details(details), ["id"], [F.col("fetched_at").desc(), F.col("body").asc()]
-    ).drop("body")
+    return first_row_per_key(counted_details(details), ["id"], latest_first())
 
 
 def latest_details(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge each game's latest successful detail, flattened and cleaned, into a snapshot table keyed by id.
 
-    The merge is run twice; the second pass must change nothing.
+    The snapshot keeps the bodies that break ties, so merges give the same table in any order.
     """
     out_dir = out_dir or work_dir(spark, "latest_details")
     latest = latest_per_game(read_table(spark, tables_dir, "detail_responses"))
-    flat = flatten_records(latest, carry=("fetched_at",)).select("id", "fetched_at", *STORED_COLUMNS[1:])
-    path = f"{out_dir}/snapshot"
-    first = merge_snapshot(spark, flat, path, "id", [F.col("fetched_at").desc()])
-    second = merge_snapshot(spark, flat, path, "id", [F.col("fetched_at").desc()])
-    if second.exceptAll(first).limit(1).count() or first.exceptAll(second).limit(1).count():
-        raise RuntimeError("rerunning the snapshot merge changed it")
-    return second
+    flat = flatten_records(latest, carry=("fetched_at", "body"))
+    flat = flat.select("id", "fetched_at", *STORED_COLUMNS[1:], "body")
+    return merge_snapshot(spark, flat, f"{out_dir}/snapshot", "id", latest_first()).drop("body")
 
 
 def stale_stored_games(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,19 +1,16 @@
 """Sources, sinks and a runner shared by the streaming jobs.
 
-Sinks are change logs: each micro-batch's output rows are committed as one folder named by
-the batch id, so a batch replayed after a failure is skipped. The current value of a key is
-its row from the highest batch id. Aggregations run in update mode, so every logged row holds
-a key's full aggregate, not a delta.
+Sinks are logs: each micro-batch is reduced to one small row per key and committed as one folder
+named by the batch id, so a batch replayed after a failure is skipped. Reading a log combines the
+rows of all batches, so the streams themselves keep no state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from catalog_etl.operators.responses import first_row_per_key
 from catalog_etl.session import FileSystem
 from catalog_etl.sinks.table import UNIT_COLUMN, commit_unit, committed_units
 
@@ -29,7 +26,7 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def change_log_writer(log_path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
+def log_writer(log_path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
     """A foreachBatch function that commits each micro-batch's rows once under its batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -39,25 +36,17 @@ def change_log_writer(log_path: str, prepare: Callable[[DataFrame], DataFrame] |
     return write
 
 
-def current_rows(spark: SparkSession, log_path: str, keys: Sequence[str], empty: DataFrame) -> DataFrame:
-    """The latest logged row of each key (rows from later batches replace earlier ones)."""
-    if not committed_units(spark, log_path):
-        return empty
-    log = spark.read.option("basePath", log_path).parquet(log_path)
-    return first_row_per_key(log, keys, [F.col(UNIT_COLUMN).desc()]).drop(UNIT_COLUMN)
-
-
-def all_rows(spark: SparkSession, log_path: str, empty: DataFrame) -> DataFrame:
+def logged_rows(spark: SparkSession, log_path: str, empty: DataFrame) -> DataFrame:
+    """The rows that all micro-batches have logged, or `empty` before the first."""
     if not committed_units(spark, log_path):
         return empty
     return spark.read.option("basePath", log_path).parquet(log_path).drop(UNIT_COLUMN)
 
 
-def run_until_caught_up(stream: DataFrame, checkpoint: str, write, output_mode: str = "update") -> None:
+def run_until_caught_up(stream: DataFrame, checkpoint: str, write) -> None:
     """Process everything available now, then stop; a later call resumes from the checkpoint."""
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(write)
+        stream.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

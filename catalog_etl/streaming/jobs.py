@@ -1,7 +1,7 @@
 """Streaming jobs over listing pages and detail responses.
 
 Each job takes the folder the response files arrive in and an output folder holding its
-checkpoint and change log. Calling a job again with the same output folder resumes where the
+checkpoint and log. Calling a job again with the same output folder resumes where the
 previous run stopped. Each returns its final result table once the stream has caught up.
 """
 
@@ -24,79 +24,64 @@ from catalog_etl.operators.responses import first_row_per_key
 from catalog_etl.schemas import STORED_COLUMNS
 from catalog_etl.session import work_dir
 from catalog_etl.sources.tables import read_table
-from catalog_etl.streaming.common import all_rows, change_log_writer, current_rows, run_until_caught_up, table_stream
+from catalog_etl.streaming.common import log_writer, logged_rows, run_until_caught_up, table_stream
 
 
-def _latest_key(ts: str = "fetched_at") -> F.Column:
-    """Sorts ascending with the latest fetch first."""
-    return -F.unix_micros(F.col(ts))
+def _response() -> F.Column:
+    """A response as a struct whose smallest value is the one that counts: latest fetch, lowest status, smallest body."""
+    return F.struct(
+        (-F.unix_micros("fetched_at")).alias("age"),
+        "status",
+        F.col("body").isNull().alias("no_body"),
+        "body",
+        "fetched_at",
+    )
 
 
 def stream_lookups_per_hour(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Detail lookups per hour of fetch time by outcome, late rows counted in their own hour.
 
-    State holds one aggregate per (hour, key), so distinct keys per hour stay exact.
+    Each micro-batch logs its counts per (hour, key), so distinct keys per hour stay exact.
     """
     out_dir = out_dir or work_dir(spark, "stream_lookups_per_hour")
-    stream = table_stream(spark, tables_dir, "detail_responses")
-    per_key = stream.groupBy(F.date_trunc("hour", "fetched_at").alias("window_start"), "key").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(F.col("status") == 200, F.lit(1))).alias("n_ok"),
-        F.count(F.when(F.col("status") == 404, F.lit(1))).alias("n_not_found"),
-    )
+
+    def counted(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(F.date_trunc("hour", "fetched_at").alias("window_start"), "key").agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(F.col("status") == 200).alias("n_ok"),
+            F.count_if(F.col("status") == 404).alias("n_not_found"),
+        )
+
     log = f"{out_dir}/log"
-    run_until_caught_up(per_key, f"{out_dir}/checkpoint", change_log_writer(log))
+    run_until_caught_up(table_stream(spark, tables_dir, "detail_responses"), f"{out_dir}/checkpoint", log_writer(log, counted))
     empty = spark.createDataFrame([], "window_start timestamp, key bigint, n_rows bigint, n_ok bigint, n_not_found bigint")
-    current = current_rows(spark, log, ["window_start", "key"], empty)
-    return current.groupBy("window_start").agg(
-        F.sum("n_rows").cast("bigint").alias("n_rows"),
-        F.sum("n_ok").cast("bigint").alias("n_ok"),
-        F.sum("n_not_found").cast("bigint").alias("n_not_found"),
-        (F.sum("n_rows") - F.sum("n_ok") - F.sum("n_not_found")).cast("bigint").alias("n_other"),
-        F.count(F.lit(1)).alias("n_keys"),
+    return logged_rows(spark, log, empty).groupBy("window_start").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_ok").alias("n_ok"),
+        F.sum("n_not_found").alias("n_not_found"),
+        (F.sum("n_rows") - F.sum("n_ok") - F.sum("n_not_found")).alias("n_other"),
+        F.count_distinct("key").alias("n_keys"),
     )
 
 
 def stream_failed_lookups(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lookups whose latest response failed; an entry disappears once a later retry succeeds.
 
-    Each (harvest_id, key) keeps, in state, its attempt count and its latest response ordered
-    by fetched_at, then status, then body.
+    Each micro-batch logs, per (harvest_id, key), its number of attempts and the response that counts.
     """
     out_dir = out_dir or work_dir(spark, "stream_failed_lookups")
-    stream = table_stream(spark, tables_dir, "detail_responses")
-    ok = (F.col("status") == 200) & raw_record_fits(parse_raw_record(F.col("body")), F.col("body"))
-    rows = stream.select(
-        "harvest_id",
-        "key",
-        F.struct(
-            _latest_key().alias("t"),
-            F.col("status").alias("s"),
-            F.col("body").isNull().alias("b0"),
-            F.col("body").alias("b"),
-            ok.alias("ok"),
-            F.col("fetched_at").alias("fetched_at"),
-        ).alias("r"),
-    )
-    per_pair = rows.groupBy("harvest_id", "key").agg(F.min("r").alias("latest"), F.count(F.lit(1)).alias("n_attempts"))
-    log = f"{out_dir}/log"
 
-    def prepare(df: DataFrame) -> DataFrame:
-        return df.select(
-            "harvest_id",
-            "key",
-            "n_attempts",
-            F.col("latest.ok").alias("ok"),
-            F.col("latest.s").alias("status"),
-            F.col("latest.fetched_at").alias("fetched_at"),
-        )
+    def latest(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("harvest_id", "key").agg(F.min(_response()).alias("latest"), F.count(F.lit(1)).alias("n_attempts"))
 
-    run_until_caught_up(per_pair, f"{out_dir}/checkpoint", change_log_writer(log, prepare))
-    empty = spark.createDataFrame(
-        [], "harvest_id bigint, key bigint, n_attempts bigint, ok boolean, status int, fetched_at timestamp"
-    )
-    current = current_rows(spark, log, ["harvest_id", "key"], empty)
-    return current.where(~F.col("ok")).select(
+    log = f"{out_dir}/log"
+    stream = table_stream(spark, tables_dir, "detail_responses")
+    run_until_caught_up(stream, f"{out_dir}/checkpoint", log_writer(log, latest))
+    logged = logged_rows(spark, log, latest(spark.createDataFrame([], stream.schema)))
+    lookups = logged.groupBy("harvest_id", "key").agg(F.min("latest").alias("latest"), F.sum("n_attempts").alias("n_attempts"))
+    lookups = lookups.select("harvest_id", "key", "latest.status", "latest.body", "latest.fetched_at", "n_attempts")
+    ok = (F.col("status") == 200) & raw_record_fits(parse_raw_record(F.col("body")), F.col("body"))
+    return lookups.where(~ok).select(
         "harvest_id",
         "key",
         F.when(F.col("status") == 200, F.lit(-1)).otherwise(F.col("status")).cast("int").alias("status"),
@@ -106,34 +91,24 @@ def stream_failed_lookups(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 
 def stream_harvest_progress(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each harvest's stop page, kept page count and listed record count, from streamed listing pages."""
+    """Each harvest's stop page, kept page count and listed record count, from streamed listing pages.
+
+    Each micro-batch logs the response that counts of every page it holds.
+    """
     out_dir = out_dir or work_dir(spark, "stream_harvest_progress")
-    stream = table_stream(spark, tables_dir, "listing_pages")
-    results = parse_results(F.col("body"))
-    good = (F.col("status") == 200) & is_json_object(F.col("body")) & F.coalesce(F.size(results) > 0, F.lit(False))
-    rows = stream.select(
-        "harvest_id",
-        "page",
-        F.struct(
-            _latest_key().alias("t"),
-            F.col("status").alias("s"),
-            F.col("body").isNull().alias("b0"),
-            F.col("body").alias("b"),
-            good.alias("good"),
-            F.when(good, F.size(results)).alias("n_results"),
-        ).alias("r"),
-    )
-    per_page = rows.groupBy("harvest_id", "page").agg(F.min("r").alias("latest"))
-    log = f"{out_dir}/log"
 
-    def prepare(df: DataFrame) -> DataFrame:
-        return df.select(
-            "harvest_id", "page", F.col("latest.good").alias("good"), F.col("latest.n_results").alias("n_results")
-        )
+    def latest(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("harvest_id", "page").agg(F.min(_response()).alias("latest"))
 
-    run_until_caught_up(per_page, f"{out_dir}/checkpoint", change_log_writer(log, prepare))
-    empty = spark.createDataFrame([], "harvest_id bigint, page int, good boolean, n_results int")
-    pages = current_rows(spark, log, ["harvest_id", "page"], empty)
+    log = f"{out_dir}/log"
+    stream = table_stream(spark, tables_dir, "listing_pages")
+    run_until_caught_up(stream, f"{out_dir}/checkpoint", log_writer(log, latest))
+    logged = logged_rows(spark, log, latest(spark.createDataFrame([], stream.schema)))
+    counting = logged.groupBy("harvest_id", "page").agg(F.min("latest").alias("latest"))
+    body = F.col("latest.body")
+    results = parse_results(body)
+    good = (F.col("latest.status") == 200) & is_json_object(body) & F.coalesce(F.size(results) > 0, F.lit(False))
+    pages = counting.select("harvest_id", "page", good.alias("good"), F.when(good, F.size(results)).alias("n_results"))
     runs = read_table(spark, tables_dir, "harvest_runs")
     stops = stop_pages(runs, pages)
     kept = pages.where("good").join(stops, "harvest_id").where(
@@ -168,22 +143,19 @@ def stream_new_ids(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     listed = usable.select("harvest_id", "fetched_at", F.explode(ids).alias("id"))
     stored = read_table(spark, tables_dir, "stored_games").select("id")
     unstored = listed.join(stored, "id", "left_anti")
-    per_id = unstored.groupBy("id").agg(
-        F.min(F.struct("fetched_at", "harvest_id")).alias("first"), F.count(F.lit(1)).alias("n_rows")
-    )
-    log = f"{out_dir}/log"
 
-    def prepare(df: DataFrame) -> DataFrame:
-        return df.select(
-            "id",
-            F.col("first.fetched_at").alias("first_seen"),
-            F.col("first.harvest_id").alias("first_harvest"),
-            "n_rows",
+    def first_seen(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("id").agg(
+            F.min(F.struct("fetched_at", "harvest_id")).alias("first"), F.count(F.lit(1)).alias("n_rows")
         )
 
-    run_until_caught_up(per_id, f"{out_dir}/checkpoint", change_log_writer(log, prepare))
-    empty = spark.createDataFrame([], "id bigint, first_seen timestamp, first_harvest bigint, n_rows bigint")
-    return current_rows(spark, log, ["id"], empty)
+    log = f"{out_dir}/log"
+    run_until_caught_up(unstored, f"{out_dir}/checkpoint", log_writer(log, first_seen))
+    empty = spark.createDataFrame([], "id bigint, first struct<fetched_at: timestamp, harvest_id: bigint>, n_rows bigint")
+    seen = logged_rows(spark, log, empty).groupBy("id").agg(F.min("first").alias("first"), F.sum("n_rows").alias("n_rows"))
+    return seen.select(
+        "id", F.col("first.fetched_at").alias("first_seen"), F.col("first.harvest_id").alias("first_harvest"), "n_rows"
+    )
 
 
 def stream_load_details(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -208,10 +180,10 @@ def stream_load_details(spark: SparkSession, tables_dir: str, out_dir: str | Non
         return flatten_records(earliest, carry=("fetched_at", "body"))
 
     log = f"{out_dir}/added"
-    run_until_caught_up(unstored, f"{out_dir}/checkpoint", change_log_writer(log, prepare), output_mode="append")
+    run_until_caught_up(unstored, f"{out_dir}/checkpoint", log_writer(log, prepare))
     empty = spark.createDataFrame([], stored.schema).select(
         F.lit(None).cast("timestamp").alias("fetched_at"), F.lit(None).cast("string").alias("body"), *STORED_COLUMNS
     )
-    added = all_rows(spark, log, empty)
+    added = logged_rows(spark, log, empty)
     winners = first_row_per_key(added, ["id"], order).select(*STORED_COLUMNS)
     return stored.select(*STORED_COLUMNS).unionByName(winners)

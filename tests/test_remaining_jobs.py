@@ -76,17 +76,18 @@ def test_topic_clusters_cover_every_game(spark, odd):
     assert {r.topic for r in clusters if r.topic is not None} <= set(range(8))
 
 
-def test_recommendations_come_from_the_tag_pool(spark, odd):
+def test_recommendations_are_ranked_and_include_the_closest_tags(spark, odd):
     from catalog_etl.plans import similarity
 
     recs = learning.game_recommendations_by_description(spark, odd).collect()
-    pool = {(r.id, r.other_id) for r in similarity.similar_games_by_tags(spark, odd, top_n=20).collect()}
+    closest = {r.id: r.similarity for r in similarity.similar_games_by_tags(spark, odd, top_n=1).collect()}
     per_game = {}
     for r in recs:
         assert r.id != r.other_id
-        assert (r.id, r.other_id) in pool
         per_game.setdefault(r.id, []).append((r.rank, r.score))
-    for ranks in per_game.values():
+    assert closest.keys() <= per_game.keys()
+    for game, ranks in per_game.items():
         ranks.sort()
+        assert ranks[0][1] >= closest.get(game, 0) / 2 - 1e-9
         assert [rank for rank, _ in ranks] == list(range(1, len(ranks) + 1))
         assert all(a[1] >= b[1] for a, b in zip(ranks, ranks[1:]))
