@@ -2,9 +2,11 @@
 
 Strict patterns with checks (number ranges, digit counts, the Luhn sum) give the base spans, which
 always stand. High-recall generators propose further, overlapping spans: any word with a digit or an
-at sign and any run of digits and separators. Boosted trees, fitted to tell proposals that hold a
-base span from the others by format and context, score them; those above a threshold calibrated
-on held-out proposals and clear of base spans are added. Everything runs as Spark SQL expressions.
+at sign, any run of digits and separators, and whatever is written like a card or a national phone
+number, also within such a run. Boosted trees, fitted to tell proposals that are personal data when
+read alone from the others by format and context, score them; those above a threshold calibrated
+on held-out proposals and clear of base spans are added. So two cards side by side are found, which
+the strict pattern reads as one number that is too long. Everything runs as Spark SQL expressions.
 
 Positions count code points from 0, ends exclusive. Null texts have no spans. Rows with equal ids are
 searched each on its own.
@@ -12,6 +14,9 @@ searched each on its own.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,15 +35,26 @@ PATTERNS = {
 }
 #: Whole words with a digit or an at sign; runs of digits and separators.
 PROPOSALS = [r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+", r"[+(]?[0-9](?:[\x20().-]{0,2}[0-9])++"]
+#: Cards in one piece or in groups of four (not a list of years).
+CARD = r"(?<![0-9])(?:[0-9]{16,19}|(?!19|20)[0-9]{4}(?:[\x20-][0-9]{4}){3}(?:[\x20-][0-9]{3})?)(?![0-9])"
+#: Phone numbers without a plus: (555) 123-4567, 555-123-4567, 020 7946 0958, 0044 20 7946 0958.
+NATIONAL = (
+    r"(?<![0-9+]|[0-9][.-]|\+[0-9]{1,3}[\x20.-])(?:(?:1[\x20.-])?(?:\([0-9]{2,5}\)[\x20-]?[0-9]{3,4}[\x20.-]?[0-9]{3,5}"
+    r"|[0-9]{3}(?<gap>[\x20.-])[0-9]{3}\k<gap>[0-9]{4})|0[1-9][0-9]{0,3}[\x20/-][0-9]{3,4}[\x20-]?[0-9]{3,5}"
+    r"|00[1-9][0-9]{0,2}[\x20-][0-9](?:[\x20-]?[0-9]){5,11})(?![0-9]|[.-][0-9])"
+)
 SPAN = "struct<kind:string,start:int,end:int,match:string,before:string>"
 CONTEXT = r"(?i)(?:mail|tel|phone|fax|call|mobile|card|visa|iban|account|contact|address|ip)\W{0,3}$"
-FEATURES = ["length", "digits", "letters", "dots", "ats", "separators", "longest_run", "plus", "context"]
+FEATURES = ["length", "digits", "letters", "dots", "ats", "separators", "longest_run", "others", "plus", "luhn", "national", "context"]
 TRAINING_SPANS = 20_000
 
 
-def located(text: Column, pattern: str, kind: str) -> Column:
+def located(text: Column, pattern: str, kind: str, overlapping: bool = False) -> Column:
     """The pattern's matches as an array of spans, with up to 16 characters before each."""
-    found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    if overlapping:
+        # Matches of no width, which split() ignores at the very start of a text.
+        text, pattern = F.concat(F.lit("\n"), text), f"(?=({pattern}))"
+    found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(int(overlapping))), F.split(text, pattern, -1)
 
     def add(acc: Column, pair: Column) -> Column:
         start = acc["at"] + F.length(pair["between"])
@@ -47,9 +63,9 @@ def located(text: Column, pattern: str, kind: str) -> Column:
             F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["found"].alias("match"),
             F.right(pair["between"], F.lit(16)).alias("before"),
         )
-        return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
+        return F.struct((start if overlapping else end).alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    start = F.struct(F.lit(-int(overlapping)).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
     matched = F.filter(
         F.arrays_zip(found.alias("found"), between.alias("between")), lambda pair: pair["found"].isNotNull()
     )
@@ -83,10 +99,21 @@ def base_spans(text: Column) -> Column:
 
 def proposed(text: Column) -> Column:
     """Overlapping proposals of at least six digits or with an at sign."""
-    spans = F.concat(*[located(text, pattern, "") for pattern in PROPOSALS])
+    within = [located(text, pattern, "", overlapping=True) for pattern in (CARD, NATIONAL)]
+    spans = F.concat(*[located(text, pattern, "") for pattern in PROPOSALS], *within)
     return F.filter(spans, lambda s: s["match"].contains("@") | (digits(s["match"]) >= 6))
 
 
+def is_whole(pattern: str, match: Column) -> Column:
+    return match.rlike(f"^(?:{pattern})$")
+
+
+def is_personal(match: Column) -> Column:
+    """Whether a proposal, read alone, is personal data from its first to its last character."""
+    checked = [is_whole(PATTERNS[kind], match) & holds(kind, match) for kind in KINDS]
+    return reduce(or_, checked, is_whole(NATIONAL, match))
+
+
 def features(span: Column) -> dict[str, Column]:
     """Numbers that describe a proposal's format and what stands before it."""
     match = span["match"]
@@ -100,7 +127,10 @@ def features(span: Column) -> dict[str, Column]:
         "ats": count("@"),
         "separators": count(r"[\x20()-]"),
         "longest_run": F.coalesce(longest, F.lit(0)).cast("double"),
+        "others": count(r"[^\p{L}0-9.@\x20()-]"),
         "plus": match.startswith("+").cast("double"),
+        "luhn": (is_whole(PATTERNS["card"], match) & holds("card", match)).cast("double"),
+        "national": is_whole(NATIONAL, match).cast("double"),
         "context": span["before"].rlike(CONTEXT).cast("double"),
     }
 
@@ -112,26 +142,33 @@ def overlaps(a: Column, b: Column) -> Column:
 def fitted(rows: DataFrame, most: int) -> tuple[BoostedTrees, float] | None:
     """Trees fitted to up to `most` proposals, and the margin above which held-out ones are right.
 
-    None where the proposals are all of one sort, so that there is nothing to tell apart.
+    Phone numbers with a country code are also shown without it, so that the trees know both forms.
+    None where no proposal is personal data.
     """
-    spans = rows.select("base", F.explode("proposals").alias("span")).limit(most)
+    spans = rows.select(F.explode("proposals").alias("span")).limit(most)
+    national = F.col("span").withField("match", F.regexp_replace("span.match", r"^\+[0-9]{1,3}[\x20.-]*", ""))
+    spans = spans.unionByName(spans.where(F.col("span.match").startswith("+")).select(national.alias("span")))
     labelled = written(
         spans.select(
             *[value.alias(name) for name, value in features(F.col("span")).items()],
-            F.exists("base", lambda b: overlaps(b, F.col("span"))).cast("double").alias("label"),
+            is_personal(F.col("span.match")).cast("double").alias("label"),
             (F.pmod(F.xxhash64("span"), F.lit(4)) == 0).alias("held_out"),
         ),
         "proposals",
     )
     train = labelled.where(~F.col("held_out"))
-    if train.select("label").distinct().count() < 2:
+    labels = {r["label"] for r in train.select("label").distinct().collect()}
+    if 1.0 not in labels:
         return None
+    if len(labels) == 1:
+        return BoostedTrees(FEATURES, [(1.0, 2.0)]), 1.0
     trees = fit_boosted_trees(train, FEATURES, "label")
-    held = labelled.where("held_out").select(trees.margin(F.array(*FEATURES)).alias("margin"), "label").collect()
+    held = labelled.where("held_out").select(trees.margin(F.array(*FEATURES)).alias("margin"), "label")
+    held = held.groupBy("margin").agg(F.count("label").alias("n"), F.sum("label").alias("right")).collect()
     # The lowest margin above which at least 99 of 100 held-out proposals are personal data.
-    limit, right = 1.0, 0.0
-    for n, (margin, label) in enumerate(sorted(held, key=lambda r: -r["margin"]), start=1):
-        right += label
+    limit, n, right = 1.0, 0, 0.0
+    for margin, more, more_right in sorted(held, key=lambda r: -r["margin"]):
+        n, right = n + more, right + more_right
         if right < 0.99 * n:
             limit = max(limit, margin)
     return trees, limit
@@ -142,7 +179,7 @@ def kind_of(match: Column) -> Column:
     return (
         F.when(match.contains("@"), "email")
         .when(match.rlike(r"^[^.]*(?:\.[^.]*){3}$") & ~match.rlike(r"[\x20()+-]"), "ip")
-        .when(digits(match) >= 13, "card")
+        .when(digits(match) > 15, "card")
         .otherwise("phone")
     )
 
@@ -153,12 +190,21 @@ def added_spans(proposals: Column, base: Column, trees: BoostedTrees, limit: flo
     scored = F.transform(
         clear,
         lambda s: F.struct(
+            s["start"].alias("start"), s["end"].alias("end"), kind_of(s["match"]).alias("kind"),
             let(F.array(*features(s).values()), trees.margin).alias("margin"),
-            (-s["start"]).alias("first"), s["start"].alias("start"), s["end"].alias("end"), kind_of(s["match"]).alias("kind"),
         ),
     )
-    chosen = F.filter(scored, lambda s: s["margin"] > limit)
-    return let(chosen, lambda all: F.filter(all, lambda s: ~F.exists(all, lambda o: overlaps(o, s) & (o > s))))
+    chosen = F.array_sort(F.filter(scored, lambda s: s["margin"] > limit))
+
+    def add(kept: Column, span: Column) -> Column:
+        last = F.try_element_at(kept, F.lit(-1))
+        return (
+            F.when((F.size(kept) == 0) | (span["start"] >= last["end"]), F.concat(kept, F.array(span)))
+            .when(span["margin"] > last["margin"], F.concat(F.slice(kept, 1, F.size(kept) - 1), F.array(span)))
+            .otherwise(kept)
+        )
+
+    return let(chosen, lambda spans: F.aggregate(spans, F.slice(spans, 1, 0), add))
 
 
 def find_personal_data(documents: DataFrame, columns: list[str], text: str = "text", most: int = TRAINING_SPANS) -> DataFrame:

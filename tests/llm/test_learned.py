@@ -86,6 +86,32 @@ def test_masked_texts_keep_everything_else(private):
         assert r["masked"] == want + r["text"][at:]
 
 
+def test_cards_side_by_side_and_phones_without_plus_are_added(spark):
+    # Made-up numbers: cards with a right check digit, others with a wrong one, phones, dates.
+    rng = random.Random(9)
+
+    def number(right: bool) -> str:
+        plain = "4" + "".join(rng.choices("0123456789", k=14))
+        last = next(d for d in "0123456789" if luhn(plain + d))
+        return plain + (last if right else str((int(last) + 5) % 10))
+
+    grouped = lambda n: " ".join(n[i : i + 4] for i in range(0, 16, 4))
+    phone = lambda: f"({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)}"
+    rows = []
+    for _ in range(150):
+        rows += [f"river {number(True)} stone", f"river {number(False)} stone", f"walk +1 {phone()} slow", f"on 2024-05-{rng.randrange(10, 30)} and"]
+    cases = {
+        f"river {number(True)} {number(True)} stone": "river [CARD] [CARD] stone",
+        f"{grouped(number(True))} {grouped(number(True))}, light": "[CARD] [CARD], light",
+        f"walk {phone()}, then {phone()}.": "walk [PHONE], then [PHONE].",
+        (wrong := f"river {number(False)} {number(False)} stone on 2024-05-11 and 20240511"): wrong,
+    }
+    table = spark.createDataFrame([(t,) for t in [*rows, *cases]], "text string")
+    found = find_personal_data(table, ["text"]).select("row.text", redacted(F.col("row.text"), F.col("spans")).alias("masked"))
+    masked = {r["text"]: r["masked"] for r in found.collect()}
+    assert {t: masked[t] for t in cases} == cases
+
+
 def test_page_text_is_the_article(spark):
     rng = random.Random(6)
     rows, want = [], {}
