@@ -153,6 +153,8 @@ def linked_prints(prints: DataFrame, budget: int) -> DataFrame:
         rows = parts[0]
         for part in parts[1:]:
             rows = rows.unionByName(part)
+        # Different parts can lead to the same mask; a trie must hold each fingerprint once.
+        rows = written(rows.distinct(), "split")
     keyed = ready[0]
     for part in ready[1:]:
         keyed = keyed.unionByName(part)

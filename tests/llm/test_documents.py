@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from catalog_etl.llm import simhash
 from catalog_etl.llm.decontamination import contaminated_documents, with_benchmark_matches
 from catalog_etl.llm.packing import PackingPlan, pack_documents
 from catalog_etl.llm.piece_counts import count_pieces
@@ -159,6 +160,27 @@ def test_trie_join_finds_all_close_pairs():
     assert sorted(zip(np.minimum(left, right), np.maximum(left, right))) == list(zip(*np.nonzero(close)))
 
 
+def test_links_survive_repeated_splits_of_crowded_parts(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "TRIE_ROWS", 8)
+    rng = np.random.default_rng(3)
+    free = [~m % 2**64 for first in simhash._blocks(0, 3) for m in simhash._blocks(first % 2**64, 3)]
+    pairs, prints = set(), set()
+    for i, j in rng.permutation([(i, j) for i in range(64) for j in range(i)])[:150].tolist():
+        one = int(rng.integers(0, 2**64, dtype=np.uint64))
+        other = one ^ (1 << i) ^ (1 << j)
+        # Others that agree with the pair on two blocks of bits, so that every part with the pair is split.
+        crowd = [one ^ (int(rng.integers(0, 2**64, dtype=np.uint64)) & bits) for bits in free for _ in range(9)]
+        prints |= {one, other, *crowd}
+        pairs.add((min(one, other), max(one, other)))
+    values = np.array(sorted(prints), np.uint64)
+    for at, value in enumerate(values):
+        near = values[at + 1 :][np.bitwise_count(values[at + 1 :] ^ value) <= 2]
+        pairs |= {(int(value), int(v)) for v in near}
+    table = spark.createDataFrame([(v,) for v in values.view(np.int64).tolist()], "fingerprint long")
+    found = {tuple(sorted((r["src"] % 2**64, r["dst"] % 2**64))) for r in simhash.linked_prints(table, 2).collect()}
+    assert found == pairs
+
+
 def plain_measures(text: str | None) -> tuple:
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
