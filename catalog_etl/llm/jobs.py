@@ -21,8 +21,16 @@ from catalog_etl.llm.sharding import shard_documents
 from catalog_etl.llm.simhash import near_duplicates
 from catalog_etl.llm.token_files import token_file_digests
 from catalog_etl.llm.toxicity import score_toxicity
+from catalog_etl.llm.url_filter import UrlRule, filter_urls
 from catalog_etl.sources.tables import read_table
 
+URL_RULES = (
+    UrlRule.parse("block", "net/"),
+    UrlRule.parse("allow", "example.net/en/"),
+    UrlRule.parse("block", "example.com/de/"),
+    UrlRule.parse("allow", "org/fr/"),
+)
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -79,3 +87,8 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality measures and whether it is kept."""
     rows = judged(read_table(spark, tables_dir, "documents"), ["doc_id"])
     return rows.select("row.doc_id", *MEASURES, "base_failed", "kept")
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each web page's address is allowed, by the rules or by what they teach about the others."""
+    return filter_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
