@@ -30,7 +30,8 @@ class WordEncoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         # The tokenizer lowers case and cuts between a letter and a stop, so longer forms reuse the plain word's ids.
-        if word[-1:] in (".", ",") and word[-2:-1].isalpha():
+        # A lower-case İ ends in a combining dot, which takes the stop after it into its token.
+        if word[-1:] in (".", ",") and word[-2:-1].isalpha() and word[-2] != "İ":
             ids, kept = self[word[:-1]] + self[word[-1]], 8
         elif word.isalpha() and "Σ" not in word and (lower := word.lower()) != word:
             ids, kept = self[lower], 8
