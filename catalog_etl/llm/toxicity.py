@@ -7,7 +7,8 @@ models fitted without the document (out of fold), as they will be for new docume
 
 Null and empty texts have no words and get the chain's base rates. Documents with several labels are
 toxic if one label says so; labels of no document and null labels are ignored. Rows with equal ids
-are scored each on its own.
+are scored each on its own; other columns are not read. Without labelled documents every probability is
+0, and a table without documents gives no rows. Whole texts are read, however long.
 """
 
 from __future__ import annotations
@@ -28,11 +29,14 @@ FOLDS = 3
 #: Words the models look at: those whose use differs most between toxic and other labelled documents.
 VOCABULARY = 2_000
 TRAINING_ROWS = 20_000
+START_LETTERS = 5
 
 
 def words(text: Column) -> Column:
-    """Distinct lower-case words."""
-    return F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"))
+    """Distinct lower-case words, and the beginnings that longer ones share with their compounds and inflections."""
+    whole = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"))
+    starts = F.transform(whole, lambda word: F.concat(F.substring(word, 1, START_LETTERS), F.lit("-")))
+    return F.array_distinct(F.concat(whole, starts))
 
 
 def telling_words(rows: DataFrame) -> list[str]:
@@ -54,16 +58,19 @@ def with_probability(model: LogisticRegressionModel, rows: DataFrame, earlier: l
 
 def fitted(rows: DataFrame, earlier: list[str], category: str) -> LogisticRegressionModel:
     joined = VectorAssembler(inputCols=["words_vector", *earlier], outputCol="features").transform(rows)
+    # Both outcomes weigh the same in total, however rare one is, so that 0.5 is the limit between them.
+    share = min(max(rows.agg(F.avg(f"is_{category}")).first()[0] or 0.0, 0.001), 0.999)
+    joined = joined.withColumn("weight", F.when(F.col(f"is_{category}") == 1, 0.5 / share).otherwise(0.5 / (1 - share)))
     # Few words matter, so the penalty sets the weights of all others to zero.
     return LogisticRegression(
-        labelCol=f"is_{category}", elasticNetParam=1.0, regParam=0.003, maxIter=25, standardization=False
+        labelCol=f"is_{category}", weightCol="weight", elasticNetParam=1.0, regParam=0.003, maxIter=25, standardization=False
     ).fit(joined)
 
 
 def fit_chain(
     documents: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS
-) -> tuple[CountVectorizerModel, list[LogisticRegressionModel]]:
-    """The word counter and the chain's models, fitted to at most `most` labelled documents."""
+) -> tuple[CountVectorizerModel, list[LogisticRegressionModel]] | None:
+    """The word counter and the chain's models, fitted to at most `most` labelled documents; None if there are none."""
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = known.orderBy(F.xxhash64("doc_id")).limit(most)
     rows = documents.select("doc_id", words(F.col("text")).alias("words")).join(F.broadcast(sample), "doc_id")
@@ -76,13 +83,14 @@ def fit_chain(
         }
     )
     rows = written(rows.withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(FOLDS))), "labelled")
+    if rows.isEmpty():
+        return None
     counter = CountVectorizerModel.from_vocabulary(
         telling_words(rows) or ["-"], inputCol="words", outputCol="words_vector"
     ).setBinary(True)
     rows = counter.transform(rows).drop("words").coalesce(4)
     models, earlier = [], []
     for category in CATEGORIES:
-        rows = rows.cache()
         models.append(fitted(rows, earlier, category))
         if category != "toxic":
             parts = [
@@ -99,7 +107,10 @@ def fit_chain(
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """(doc_id, p_insult, p_contempt, p_toxic, toxic) of every document."""
-    counter, models = fit_chain(documents, labels)
+    chain = fit_chain(documents, labels)
+    if chain is None:
+        return documents.select("doc_id", *[F.lit(0.0).alias(f"p_{c}") for c in CATEGORIES], F.lit(False).alias("toxic"))
+    counter, models = chain
     rows = counter.transform(documents.select("doc_id", words(F.col("text")).alias("words"))).drop("words")
     earlier: list[str] = []
     for category, model in zip(CATEGORIES, models):

@@ -156,3 +156,10 @@ def test_toxicity_on_held_out_documents(spark):
     held_out = range(600, 900)
     assert sum(found[i] == (i % 5 == 0) for i in held_out) >= 0.97 * len(held_out)
     assert not found[1000] and not found[1001]
+
+
+def test_toxicity_without_labels_or_documents(spark):
+    rows = spark.createDataFrame([(1, "river " * 100_000), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    assert [r["toxic"] for r in score_toxicity(rows, labels.limit(0)).collect()] == [False, False]
+    assert score_toxicity(rows.limit(0), labels).count() == 0
