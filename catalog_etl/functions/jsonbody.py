@@ -165,3 +165,50 @@ def _results_texts_udf(bodies: pd.Series) -> pd.Series:
 def results_element_texts(body: Column) -> Column:
     """Exact text of each `results` element of a listing body (array, null when unusable)."""
     return _results_texts_udf(body)
+
+
+def array_texts(content: str | None) -> list[str] | None:
+    """The text of each element of a JSON array, in order; None if the content is anything else.
+
+    Only one element is decoded at a time, so the size of the whole doesn't matter. An element in which
+    an object repeats a key is written anew with the last value.
+    """
+    repeated = False
+
+    def last_values(pairs: list[tuple[str, object]]) -> dict:
+        nonlocal repeated
+        found = dict(pairs)
+        repeated = repeated or len(found) < len(pairs)
+        return found
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is no JSON")
+
+    decoder = json.JSONDecoder(object_pairs_hook=last_values, parse_constant=refuse)
+    texts: list[str] = []
+    try:
+        i = _skip(content or "", 0)
+        if content[i] != "[":
+            return None
+        i = _skip(content, i + 1)
+        more = content[i] != "]"
+        while more:
+            start, repeated = i, False
+            value, i = decoder.raw_decode(content, start)
+            texts.append(json.dumps(value, ensure_ascii=False) if repeated else content[start:i])
+            i = _skip(content, i)
+            if more := content[i] == ",":
+                i = _skip(content, i + 1)
+        return texts if content[i] == "]" and _skip(content, i + 1) == len(content) else None
+    except (ValueError, IndexError, TypeError, RecursionError):
+        return None
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _array_texts_udf(contents: pd.Series) -> pd.Series:
+    return contents.map(array_texts)
+
+
+def array_element_texts(content: Column) -> Column:
+    """Text of each element of a JSON array; null for anything else."""
+    return _array_texts_udf(content)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_etl.functions.jsonbody import fields_have_their_types, is_one_json_value
+from catalog_etl.functions.jsonbody import array_element_texts, fields_have_their_types
 from catalog_etl.schemas import CORRUPT_COLUMN, RAW_RECORD_COLUMNS, RAW_RECORD_PARSE_SCHEMA
 from catalog_etl.session import ensure_checkpoint_dir
 
@@ -25,8 +25,6 @@ def check_array_files(files: DataFrame) -> DataFrame:
     A file is valid when its content is one JSON array whose elements are objects whose fields
     fit the raw record types. `[]` is valid and holds no records.
     """
-    elements = F.when(is_one_json_value(F.col("content")), F.from_json(F.col("content"), "ARRAY<STRING>"))
-    values = F.try_variant_get(F.try_parse_json("content"), "$", "array<variant>")
     parsed = F.transform(F.col("_elements"), lambda e: F.from_json(e, RAW_RECORD_PARSE_SCHEMA, _PARSE_OPTIONS))
     first_bad = F.array_position(
         F.zip_with(
@@ -44,8 +42,8 @@ def check_array_files(files: DataFrame) -> DataFrame:
     )
     checked = (
         files.withColumn("_is_array", F.coalesce(F.col("content").rlike(r"^[ \t\r\n]*\["), F.lit(False)))
-        .withColumn("_elements", F.when(F.col("_is_array"), elements))
-        .withColumn("_values", F.when(F.col("_is_array"), values))
+        .withColumn("_elements", array_element_texts(F.col("content")))
+        .withColumn("_values", F.transform("_elements", lambda e: F.try_parse_json(e)))
         .withColumn("_parsed", parsed)
         .withColumn("_first_bad", first_bad)
     )

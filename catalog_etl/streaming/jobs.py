@@ -9,20 +9,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from catalog_etl.functions.jsonbody import (
     is_json_object,
     parse_listing_element,
     parse_raw_record,
     parse_results,
-    raw_record_columns,
     raw_record_fits,
 )
 from catalog_etl.operators.flatten import flatten_records
 from catalog_etl.operators.listing import stop_pages
 from catalog_etl.operators.responses import first_row_per_key
-from catalog_etl.schemas import STORED_COLUMNS
+from catalog_etl.plans.harvest import persist
+from catalog_etl.plans.snapshots import counted_details
+from catalog_etl.schemas import STORED_COLUMNS, STORED_FIELDS
 from catalog_etl.session import work_dir
+from catalog_etl.sinks.buckets import BucketedTable
 from catalog_etl.sources.tables import read_table
 from catalog_etl.streaming.common import log_writer, logged_rows, run_until_caught_up, table_stream
 
@@ -161,29 +164,27 @@ def stream_new_ids(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 def stream_load_details(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the stored catalogue current from streamed detail responses.
 
-    Each micro-batch adds, per unstored id, its earliest counted response, flattened and
-    cleaned. The table is the stored catalogue plus these added rows; an earlier response
-    arriving late replaces only a row the stream added.
+    After each micro-batch the table on disk holds the stored games and, for every other id so far, its
+    earliest counted response, flattened and cleaned. An earlier response that arrives late replaces only
+    a row the stream added. A batch rewrites the buckets of the ids it changes, and a replayed one none.
     """
     out_dir = out_dir or work_dir(spark, "stream_load_details")
-    stream = table_stream(spark, tables_dir, "detail_responses")
-    parsed = stream.where(F.col("status") == 200).withColumn("_parsed", parse_raw_record(F.col("body")))
-    counted = parsed.where(raw_record_fits(F.col("_parsed"), F.col("body"))).select(
-        "fetched_at", "body", *raw_record_columns(F.col("_parsed"), F.col("body"))
-    ).where(F.col("id").isNotNull())
-    stored = read_table(spark, tables_dir, "stored_games")
-    unstored = counted.join(stored.select("id"), "id", "left_anti")
+    schema = T.StructType([*STORED_FIELDS, T.StructField("fetched_at", T.TimestampType()), T.StructField("body", T.StringType())])
+    catalogue = BucketedTable(spark, f"{out_dir}/stored", schema)
+    if not catalogue.exists():
+        stored = read_table(spark, tables_dir, "stored_games").select(*STORED_COLUMNS)
+        catalogue.overwrite(stored.withColumns({f.name: F.lit(None).cast(f.dataType) for f in schema.fields[-2:]}))
     order = [F.col("fetched_at").asc(), F.col("body").asc()]
 
-    def prepare(batch: DataFrame) -> DataFrame:
-        earliest = first_row_per_key(batch, ["id"], order)
-        return flatten_records(earliest, carry=("fetched_at", "body"))
-
-    log = f"{out_dir}/added"
-    run_until_caught_up(unstored, f"{out_dir}/checkpoint", log_writer(log, prepare))
-    empty = spark.createDataFrame([], stored.schema).select(
-        F.lit(None).cast("timestamp").alias("fetched_at"), F.lit(None).cast("string").alias("body"), *STORED_COLUMNS
-    )
-    added = logged_rows(spark, log, empty)
-    winners = first_row_per_key(added, ["id"], order).select(*STORED_COLUMNS)
-    return stored.select(*STORED_COLUMNS).unionByName(winners)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        earliest = first_row_per_key(counted_details(batch), ["id"], order)
+        present = catalogue.rows().select("id", F.struct("fetched_at", "body").alias("present"))
+        earlier = F.struct("fetched_at", "body") < F.col("present")
+        wins = F.col("present").isNull() | (F.col("present.fetched_at").isNotNull() & earlier)
+        new = flatten_records(earliest.join(present, "id", "left").where(wins), carry=("fetched_at", "body"))
+        new = persist(new.select(*schema.names), work_dir(spark, "streamed_details"))
+        touched = catalogue.buckets_of(new)
+        catalogue.overwrite(catalogue.rows(touched).join(new, "id", "left_anti").unionByName(new), touched)
+
+    run_until_caught_up(table_stream(spark, tables_dir, "detail_responses"), f"{out_dir}/checkpoint", merge)
+    return catalogue.rows().select(*STORED_COLUMNS)

@@ -6,14 +6,16 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from catalog_etl.functions.jsonbody import array_texts
 from catalog_etl.operators.enrich import count_records, enrich_drop, enrich_keep, project_details
 from catalog_etl.operators.keys import first_per_key, new_keys
 from catalog_etl.operators.listing import concat_pages, page_cutoff
 from catalog_etl.operators.numbering import arrival_index
 from catalog_etl.operators.lookups import chosen_lookups
 from catalog_etl.sources.api import keyed_lookup, paged_scan
-from catalog_etl.sources.staging import StagingFileError, json_scan
+from catalog_etl.sources.staging import StagingFileError, check_array_files, json_scan, staged_file_records
 
 
 def _pages(spark, rows):
@@ -137,3 +139,13 @@ def test_numbers_in_text_fields_do_not_fit(spark):
         f.write('[{"id": 1, "name": 7}]')
     with pytest.raises(StagingFileError):
         json_scan(spark, folder)
+
+
+def test_large_files_and_repeated_keys_are_valid(spark):
+    record = '{"id": 1, "name": "a", "id": 2, "description": "' + "long text " * 10_000 + '"}'
+    files = spark.createDataFrame([("large", record), ("bad", record)], "file_name string, record string")
+    content = F.when(F.col("file_name") == "large", F.concat(F.lit("["), F.repeat(F.concat("record", F.lit(",")), 20), "record", F.lit("]")))
+    checked = check_array_files(files.select("file_name", F.coalesce(content, F.lit("[{}, NaN]")).alias("content")))
+    assert {r.file_name: r.reason for r in checked.select("file_name", "reason").collect()} == {"large": None, "bad": "malformed JSON"}
+    assert staged_file_records(checked).agg(F.count("pos"), F.min("id")).first()[:] == (21, 2)
+    assert len(array_texts(f"[{record}{1_400 * (', ' + record)} ]")) == 1_401  # 140 MB
