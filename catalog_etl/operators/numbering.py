@@ -1,8 +1,8 @@
 """Gap-free 1..N numbering without a single-partition window.
 
-Rows are numbered inside small ordered buckets, and each bucket's offset is the running total
-of the sizes of the buckets before it. Only the bucket-size table (one row per bucket) is
-ordered as a whole.
+The rows are sorted once by range and written with their place in their part. A row's number is its
+place plus the rows before it in earlier parts, so only the table of part sizes is ever ordered as a
+whole, and a group as large as the table is still numbered by many tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalog_etl.session import work_dir
+
+#: monotonically_increasing_id() counts the rows of a part in its lower 33 bits.
+PLACE_BITS = 33
+
 
 def number_rows(
     df: DataFrame,
@@ -19,49 +24,41 @@ def number_rows(
     bucket_cols: Sequence[str],
     within_order: Sequence,
     group_cols: Sequence[str] = (),
+    parts: int | None = None,
 ) -> DataFrame:
     """Number rows 1..N per `group_cols`, ordered by `bucket_cols` then `within_order`.
 
-    `bucket_cols` must order the buckets (for example a page number); `within_order` orders rows
-    inside one bucket (for example the position on the page).
+    The source is run for the sort and for the sample that finds the parts' bounds. Without a given
+    number of `parts`, their number follows the session's shuffle partitions.
     """
-    group_cols = list(group_cols)
-    bucket_cols = list(bucket_cols)
-    keys = group_cols + bucket_cols
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_bucket_rows"))
-    running = Window.partitionBy(*group_cols).orderBy(*bucket_cols).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    offsets = sizes.select(
-        *keys, (F.sum("_bucket_rows").over(running) - F.col("_bucket_rows")).alias("_bucket_offset")
+    order = [*group_cols, *bucket_cols, *within_order]
+    ranges = df.repartitionByRange(parts, *order) if parts else df.repartitionByRange(*order)
+    row_id = F.monotonically_increasing_id()
+    placed = ranges.sortWithinPartitions(*order).withColumns(
+        {"_part": F.shiftright(row_id, PLACE_BITS), "_place": row_id.bitwiseAND((1 << PLACE_BITS) - 1)}
     )
-    inner = Window.partitionBy(*keys).orderBy(*within_order)
-    numbered = df.withColumn("_in_bucket", F.row_number().over(inner))
-    return (
-        numbered.join(offsets, keys, "inner")
-        .withColumn(out_col, (F.col("_bucket_offset") + F.col("_in_bucket")).cast("bigint"))
-        .drop("_bucket_offset", "_in_bucket")
+    path = work_dir(df.sparkSession, "numbered")
+    placed.write.parquet(path)
+    placed = df.sparkSession.read.schema(placed.schema).parquet(path)
+
+    # A group's rows lie side by side within a part, from its first place on.
+    groups = [f"_group_{i}" for i in range(len(group_cols))]
+    sizes = placed.groupBy(F.col("_part").alias("_at"), *[F.col(c).alias(g) for c, g in zip(group_cols, groups)]).agg(
+        F.count(F.lit(1)).alias("_bucket_rows"), F.min("_place").alias("_first")
     )
+    before = Window.partitionBy(*groups).orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)) - F.col("_first") + 1
+    shifts = sizes.select("_at", *groups, shift.alias("_shift"))
+    same = F.col("_part") == F.col("_at")
+    for column, group in zip(group_cols, groups):
+        same &= F.col(column).eqNullSafe(F.col(group))
+    numbered = placed.join(shifts, same)
+    return numbered.select(*df.columns, (F.col("_place") + F.col("_shift")).cast("bigint").alias(out_col))
 
 
 def number_by_key(df: DataFrame, key: str, out_col: str, n_buckets: int | None = None) -> DataFrame:
-    """Number rows 1..N in ascending order of a unique numeric `key`.
-
-    Bucket bounds are approximate quantiles of the key (a bounded list, one value per bucket),
-    so buckets stay even when keys cluster.
-    """
-    spark = df.sparkSession
-    if n_buckets is None:
-        n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = sorted(set(df.stat.approxQuantile(key, probs, 0.001))) if probs else []
-    if bounds:
-        bound_array = F.array(*[F.lit(b) for b in bounds])
-        bucket = F.size(F.filter(bound_array, lambda b: b < F.col(key)))
-    else:
-        bucket = F.lit(0)
-    bucketed = df.withColumn("_key_bucket", bucket)
-    return number_rows(bucketed, out_col, ["_key_bucket"], [F.col(key).asc()]).drop("_key_bucket")
+    """Number rows 1..N in ascending order of a unique `key`."""
+    return number_rows(df, out_col, [key], [], parts=n_buckets)
 
 
 def arrival_index(

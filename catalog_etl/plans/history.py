@@ -42,8 +42,9 @@ def merge_into_history(spark: SparkSession, details: DataFrame, out_dir: str) ->
     Only the buckets of games with new responses are rewritten. `responses` is written last, so a merge
     that stopped is repeated in full.
     """
-    table = lambda name, schema: BucketedTable(spark, f"{out_dir}/{name}", schema)
-    seen, history, snapshot = table("responses", RESPONSE_SCHEMA), table("history", HISTORY_SCHEMA), table("snapshot", SNAPSHOT_SCHEMA)
+    table = lambda name, schema, *spread: BucketedTable(spark, f"{out_dir}/{name}", schema, spread=spread)
+    seen = table("responses", RESPONSE_SCHEMA, "fetched_at")
+    history, snapshot = table("history", HISTORY_SCHEMA), table("snapshot", SNAPSHOT_SCHEMA)
     moment = ["id", "fetched_at"]
     counted = first_row_per_key(counted_details(details), moment, [F.col("body").asc()])
     new = persist(flatten_records(counted, carry=("fetched_at", "body")), work_dir(spark, "new_responses"))
@@ -55,7 +56,7 @@ def merge_into_history(spark: SparkSession, details: DataFrame, out_dir: str) ->
         merged = persist(first_row_per_key(merged, moment, [F.col("body").asc()]), work_dir(spark, "merged_responses"))
         history.overwrite(replaced_versions(merged, VALUES), touched)
         snapshot.overwrite(first_row_per_key(merged, ["id"], [F.col("fetched_at").desc()]), touched)
-        seen.overwrite(merged, touched, spread=["fetched_at"])
+        seen.overwrite(merged, touched)
     return history.rows()
 
 

@@ -30,7 +30,8 @@ class NameIndex:
     def __init__(self, spark: SparkSession, path: str):
         text = lambda name: T.StructField(name, T.StringType())
         self.spark = spark
-        self.runs = BucketedTable(spark, f"{path}/runs", T.StructType([text("run"), _ID]), key="run")
+        # A common run belongs to most games, so several tasks write it.
+        self.runs = BucketedTable(spark, f"{path}/runs", T.StructType([text("run"), _ID]), key="run", spread=("id",))
         self.names = BucketedTable(spark, f"{path}/names", T.StructType([_ID, text("name")]))
 
     def write(self, games: DataFrame) -> None:
@@ -39,7 +40,7 @@ class NameIndex:
         starts = F.transform(_runs(F.col("name"), 1), lambda run: F.array(F.left(run, F.lit(1)), F.left(run, F.lit(2)), run))
         runs = names.select(F.explode(F.array_distinct(F.flatten(starts))).alias("run"), "id")
         self.names.overwrite(names)
-        self.runs.overwrite(runs, spread=["id"])  # a common run belongs to most games, so several tasks write it
+        self.runs.overwrite(runs)
 
     def find(self, searches: DataFrame) -> DataFrame:
         """(search, id, position) for each text in `search` and each game whose lower-cased name contains it.

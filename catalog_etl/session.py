@@ -96,6 +96,10 @@ class FileSystem:
     def rename(self, src: str, dst: str) -> bool:
         return bool(self._fs.rename(self._path(src), self._path(dst)))
 
+    def remove(self, path: str) -> None:
+        """Deletes a folder; only for folders that the caller has just made itself."""
+        self._fs.delete(self._path(path), True)
+
     def list_names(self, path: str) -> list[str]:
         if not self.exists(path):
             return []

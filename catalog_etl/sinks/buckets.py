@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from catalog_etl.session import FileSystem, work_dir
+from catalog_etl.session import FileSystem
 
 BUCKET = "bucket"
+READY = "ready-"
 
 
 class BucketedTable:
@@ -17,16 +20,25 @@ class BucketedTable:
     Whole buckets are replaced by Spark's dynamic partition overwrite; the others keep their files. Only
     one writer may work on a table at a time, always with the same number of buckets. Each bucket starts
     with one row without a key, which readers never see: it lets a bucket be emptied by overwriting it.
+
+    The new rows are complete in a folder beside the table before any of its files goes. If Spark stops
+    while buckets are being replaced, opening the table again for use completes the change.
+    `spread` names columns that tell a bucket's rows apart, so that several tasks write a large one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str = "id", buckets: int = 64):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: T.StructType, key: str = "id", buckets: int = 64, spread: tuple[str, ...] = ()
+    ):
         self.spark, self.path, self.schema, self.key, self.buckets = spark, path, schema, key, buckets
+        self.spread = spread
+        self.changes, self.files = f"{path}-changes", FileSystem(spark, path)
+        self.complete_changes()
 
     def bucket(self) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
 
     def exists(self) -> bool:
-        return FileSystem(self.spark, self.path).exists(self.path)
+        return self.files.exists(self.path)
 
     def rows(self, buckets: list[int] | None = None) -> DataFrame:
         """All rows, or those of the given buckets; no other files are read."""
@@ -45,19 +57,31 @@ class BucketedTable:
     def within(self, rows: DataFrame, buckets: list[int]) -> DataFrame:
         return rows.where(self.bucket().isin(buckets))
 
-    def overwrite(self, rows: DataFrame, buckets: list[int] | None = None, spread: list[str] | None = None) -> None:
-        """Replaces the given buckets, or all, by the rows, all of which must belong there.
-
-        Each bucket is written by one task, or by several if `spread` names columns that tell its rows apart.
-        """
+    def overwrite(self, rows: DataFrame, buckets: list[int] | None = None) -> None:
+        """Replaces the given buckets, or all, by the rows, all of which must belong there."""
         buckets = list(range(self.buckets)) if buckets is None else buckets
         if not buckets:
             return
+        self.complete_changes()
         marks = self.spark.createDataFrame([(b,) for b in buckets], f"{BUCKET} int")
         rows = rows.select(*self.schema.names, self.bucket().alias(BUCKET)).unionByName(marks, allowMissingColumns=True)
-        # The rows may come from this very table, so they are complete elsewhere before any of its files goes.
-        staged = work_dir(self.spark, "buckets")
-        rows.write.parquet(staged)
-        rows = self.spark.read.schema(rows.schema).parquet(staged)
-        rows = rows.repartition(BUCKET, *(spread or [])).sortWithinPartitions(BUCKET, self.key, *(spread or []))
+        change = uuid.uuid4().hex
+        rows.write.parquet(f"{self.changes}/partial-{change}")
+        self.files.rename(f"{self.changes}/partial-{change}", f"{self.changes}/{READY}{change}")
+        self.files.remove(self.apply_change(f"{READY}{change}"))
+
+    def complete_changes(self) -> None:
+        """Applies a change whose rows were complete when its writer stopped."""
+        for name in self.files.list_names(self.changes):
+            if name.startswith(READY):
+                self.apply_change(name)
+
+    def apply_change(self, name: str) -> str:
+        """Replaces the buckets that the change holds, and returns the folder where its rows then lie."""
+        stored = T.StructType([*self.schema.fields, T.StructField(BUCKET, T.IntegerType())])
+        rows = self.spark.read.schema(stored).parquet(f"{self.changes}/{name}").repartition(BUCKET, *self.spread)
+        rows = rows.sortWithinPartitions(BUCKET, self.key, *self.spread)
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path)
+        applied = f"{self.changes}/applied-{name}"
+        self.files.rename(f"{self.changes}/{name}", applied)
+        return applied
