@@ -1,11 +1,12 @@
 """Benchmark passages in documents, found by greedy string tiling.
 
-Texts are compared as lower-case words. Runs of five words that a document shares with a benchmark
+Texts are compared as lower-case words; in scripts without spaces between words, each character
+counts as one. Runs of five words that a document shares with a benchmark
 item are the seeds of a pair. Then the longest match between the two that overlaps no earlier one
 is marked, again and again, comparing windows by Karp-Rabin hashes. The marked share of the item is
 its coverage, which does not depend on the order of the passages.
 
-Null texts hold nothing. Items of under five words cannot be told from chance and match nothing.
+Items of under five words match only as a whole. Null texts hold nothing, and items without a word match nothing.
 Repeated benchmark rows count once; documents with equal ids are searched each on its own.
 """
 
@@ -24,7 +25,9 @@ SEED_WORDS = 5
 #: Characters of benchmark text that tasks hold at once; a larger benchmark is searched in blocks.
 BLOCK_CHARS = 8_000_000
 BASE = 1_000_003
-WORDS = re.compile(r"\w+").findall
+#: Thai to Myanmar, Khmer, and the Chinese and Japanese blocks.
+UNSPACED = r"\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORDS = re.compile(rf"[^\W{UNSPACED}]+|(?!\W)[{UNSPACED}]").findall
 MATCHES = ArrayType(StructType([StructField("item_id", LongType()), StructField("coverage", DoubleType())]))
 
 
@@ -88,28 +91,43 @@ class Benchmark:
         self.numbers: dict[str, int] = {}
         self.items = []
         seeds = defaultdict(set)
+        self.short = defaultdict(lambda: defaultdict(list))
         for item_id, text in items:
-            ids = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in WORDS(text.lower())]
-            for seed in windows(np.array(ids, np.uint64), SEED_WORDS).tolist():
+            ids = np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in WORDS(text.lower())], np.uint64)
+            if 0 < len(ids) < SEED_WORDS:
+                self.short[len(ids)][int(windows(ids, len(ids))[0])].append((item_id, ids))
+                continue
+            for seed in windows(ids, SEED_WORDS).tolist():
                 seeds[seed].add(len(self.items))
-            self.items.append((item_id, np.array(ids, np.uint64)))
+            self.items.append((item_id, ids))
         self.seeds = dict(seeds)
         self.sorted_seeds = np.array(sorted(seeds), np.uint64)
 
+    def whole(self, ids: np.ndarray) -> list[dict]:
+        """Items of under five words that stand in the text."""
+        found = {}
+        for size, items in self.short.items():
+            hashes = windows(ids, size)
+            for place in np.flatnonzero(np.isin(hashes, np.array(list(items), np.uint64))).tolist():
+                for item_id, own in items[int(hashes[place])]:
+                    if (own == ids[place : place + size]).all():
+                        found[item_id, own.tobytes()] = {"item_id": item_id, "coverage": 1.0}
+        return list(found.values())
+
     def found(self, text: str | None, least: float) -> list[dict]:
         """Items whose coverage by the text is at least `least`."""
         words = WORDS((text or "").lower())
-        if len(words) < SEED_WORDS or not len(self.sorted_seeds):
-            return []
         get = self.numbers.get
         ids = np.array([get(w, 0) for w in words], np.uint64)
+        found = self.whole(ids)
+        if len(words) < SEED_WORDS or not len(self.sorted_seeds):
+            return found
         hashes = windows(ids, SEED_WORDS)
         at = np.minimum(np.searchsorted(self.sorted_seeds, hashes), len(self.sorted_seeds) - 1)
         shared = defaultdict(list)
         for place in np.flatnonzero(self.sorted_seeds[at] == hashes).tolist():
             for item in self.seeds[int(hashes[place])]:
                 shared[item].append(place)
-        found = []
         for item, places in shared.items():
             item_id, own = self.items[item]
             # Matches long enough to count consist of seeds, so the rest of the document is left out.

@@ -3,10 +3,14 @@
 Strict patterns with checks (number ranges, digit counts, the Luhn sum) give the base spans, which
 always stand. High-recall generators propose further, overlapping spans: any word with a digit or an
 at sign, any run of digits and separators, and whatever is written like a card or a national phone
-number, also within such a run. Boosted trees, fitted to tell proposals that are personal data when
-read alone from the others by format and context, score them; those above a threshold calibrated
-on held-out proposals and clear of base spans are added. So two cards side by side are found, which
-the strict pattern reads as one number that is too long. Everything runs as Spark SQL expressions.
+number, also within such a run. Boosted trees score them by format and by the words before them. They learn
+from proposals that the strict patterns decide, but see neither the checks nor a leading plus, so they
+also judge what those patterns cannot: cards side by side, phone numbers without a country code.
+Proposals clear of base spans and above their kind's threshold, which is calibrated on held-out
+proposals, are added; cards and IP addresses must also pass their check. Everything runs as Spark SQL
+expressions.
+
+The trees learn from a sample drawn by a hash, so the order of the rows changes nothing.
 
 Positions count code points from 0, ends exclusive. Null texts have no spans. Rows with equal ids are
 searched each on its own.
@@ -44,8 +48,13 @@ NATIONAL = (
     r"|00[1-9][0-9]{0,2}[\x20-][0-9](?:[\x20-]?[0-9]){5,11})(?![0-9]|[.-][0-9])"
 )
 SPAN = "struct<kind:string,start:int,end:int,match:string,before:string>"
-CONTEXT = r"(?i)(?:mail|tel|phone|fax|call|mobile|card|visa|iban|account|contact|address|ip)\W{0,3}$"
-FEATURES = ["length", "digits", "letters", "dots", "ats", "separators", "longest_run", "others", "plus", "luhn", "national", "context"]
+#: Words before a span that speak for personal data, and words that speak for other numbers.
+CONTEXTS = {
+    "contact": r"(?i)(?:mail|tel|phone|fax|call|mobile|card|visa|iban|account|contact|address|ip)\W{0,3}$",
+    "reference": r"(?i)(?:order|invoice|ref|reference|isbn|issn|serial|version|part|item|id|token|key|no|nr)\W{0,4}$",
+}
+FEATURES = ["length", "digits", "letters", "dots", "ats", "separators", "groups", "longest_run", "last_run", "others", *CONTEXTS]
+#: Proposals that the trees learn from, about: as many of each kind, accepted and refused.
 TRAINING_SPANS = 20_000
 
 
@@ -109,16 +118,15 @@ def is_whole(pattern: str, match: Column) -> Column:
 
 
 def is_personal(match: Column) -> Column:
-    """Whether a proposal, read alone, is personal data from its first to its last character."""
-    checked = [is_whole(PATTERNS[kind], match) & holds(kind, match) for kind in KINDS]
-    return reduce(or_, checked, is_whole(NATIONAL, match))
+    """Whether a strict pattern and its check accept a proposal from its first to its last character."""
+    return reduce(or_, [is_whole(PATTERNS[kind], match) & holds(kind, match) for kind in KINDS])
 
 
 def features(span: Column) -> dict[str, Column]:
-    """Numbers that describe a proposal's format and what stands before it."""
-    match = span["match"]
+    """Numbers that describe a proposal's format, without a leading plus, and what stands before it."""
+    match = F.ltrim(span["match"], F.lit("+"))
     count = lambda pattern: F.regexp_count(match, F.lit(pattern)).cast("double")
-    longest = F.array_max(F.transform(F.split(match, "[^0-9]+"), lambda run: F.length(run)))
+    runs = F.transform(F.split(match, "[^0-9]+"), lambda run: F.length(run))
     return {
         "length": F.length(match).cast("double"),
         "digits": count("[0-9]"),
@@ -126,12 +134,11 @@ def features(span: Column) -> dict[str, Column]:
         "dots": count(r"\."),
         "ats": count("@"),
         "separators": count(r"[\x20()-]"),
-        "longest_run": F.coalesce(longest, F.lit(0)).cast("double"),
+        "groups": count("[0-9]+"),
+        "longest_run": F.coalesce(F.array_max(runs), F.lit(0)).cast("double"),
+        "last_run": F.coalesce(F.element_at(runs, -1), F.lit(0)).cast("double"),
         "others": count(r"[^\p{L}0-9.@\x20()-]"),
-        "plus": match.startswith("+").cast("double"),
-        "luhn": (is_whole(PATTERNS["card"], match) & holds("card", match)).cast("double"),
-        "national": is_whole(NATIONAL, match).cast("double"),
-        "context": span["before"].rlike(CONTEXT).cast("double"),
+        **{name: span["before"].rlike(words).cast("double") for name, words in CONTEXTS.items()},
     }
 
 
@@ -139,39 +146,60 @@ def overlaps(a: Column, b: Column) -> Column:
     return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
 
-def fitted(rows: DataFrame, most: int) -> tuple[BoostedTrees, float] | None:
-    """Trees fitted to up to `most` proposals, and the margin above which held-out ones are right.
+def fitted(rows: DataFrame, most: int) -> tuple[BoostedTrees, dict[str, float]] | None:
+    """Trees fitted to about `most` proposals, and by kind the margin above which held-out ones are right.
 
-    Phone numbers with a country code are also shown without it, so that the trees know both forms.
-    None where no proposal is personal data.
+    Cards and IP addresses that only fail their check are left out: their format says nothing, and the
+    check follows. So are numbers written like a phone number without a country code, which the strict
+    patterns cannot decide, unless the word before them says that they are something else. Phone numbers
+    with a country code are also shown without it. None where no proposal is accepted.
     """
-    spans = rows.select(F.explode("proposals").alias("span")).limit(most)
-    national = F.col("span").withField("match", F.regexp_replace("span.match", r"^\+[0-9]{1,3}[\x20.-]*", ""))
-    spans = spans.unionByName(spans.where(F.col("span.match").startswith("+")).select(national.alias("span")))
+    spans = rows.select(F.explode("proposals").alias("span")).select(
+        F.col("span").withField("kind", kind_of(F.col("span.match"))).alias("span"), is_personal(F.col("span.match")).alias("right")
+    )
+    failed = reduce(or_, [is_whole(PATTERNS[kind], F.col("span.match")) for kind in ("card", "ip")]) & ~F.col("right")
+    undecided = is_whole(NATIONAL, F.col("span.match")) & ~F.col("right") & ~F.col("span.before").rlike(CONTEXTS["reference"])
+    spans = spans.where(~(failed & F.col("span.kind").isin("card", "ip")) & ~undecided)
+    # Equal proposals after equal words count once, so that copied texts do not fill the sample.
+    looks = F.xxhash64("span.match", "span.before")
+    spans = spans.select("right", F.col("span.kind").alias("kind"), F.struct("span.match", "span.before").alias("span"), looks.alias("looks"))
+    sizes = {(r["kind"], r["right"]): r["n"] for r in spans.groupBy("kind", "right").agg(F.approx_count_distinct("looks").alias("n")).collect()}
+    if not any(right for _, right in sizes):
+        return None
+    # Of each kind and verdict, one in `step` is drawn and stands for that many.
+    steps = {group: max(1, n * 2 * len(KINDS) // most) for group, n in sizes.items()}
+    step = F.coalesce(*[F.when((F.col("kind") == kind) & (F.col("right") == right), n) for (kind, right), n in steps.items()])
+    drawn = spans.withColumn("step", step).where(F.pmod("looks", "step") == 0).dropDuplicates(["looks", "kind", "right"])
+    local = F.col("span").withField("match", F.regexp_replace("span.match", r"^\+[0-9]{1,3}[\x20.-]*", ""))
+    drawn = drawn.unionByName(drawn.where(F.col("span.match").startswith("+")).withColumn("span", local))
     labelled = written(
-        spans.select(
+        drawn.select(
             *[value.alias(name) for name, value in features(F.col("span")).items()],
-            is_personal(F.col("span.match")).cast("double").alias("label"),
-            (F.pmod(F.xxhash64("span"), F.lit(4)) == 0).alias("held_out"),
+            "kind", "step", F.col("right").cast("double").alias("label"),
+            (F.pmod(F.xxhash64("looks"), F.lit(4)) == 0).alias("held_out"),
         ),
         "proposals",
     )
-    train = labelled.where(~F.col("held_out"))
+    train = labelled.where(~F.col("held_out")).orderBy(*FEATURES, "label")
     labels = {r["label"] for r in train.select("label").distinct().collect()}
     if 1.0 not in labels:
         return None
     if len(labels) == 1:
-        return BoostedTrees(FEATURES, [(1.0, 2.0)]), 1.0
+        return BoostedTrees(FEATURES, [(1.0, 2.0)]), dict.fromkeys(KINDS, 1.0)
     trees = fit_boosted_trees(train, FEATURES, "label")
-    held = labelled.where("held_out").select(trees.margin(F.array(*FEATURES)).alias("margin"), "label")
-    held = held.groupBy("margin").agg(F.count("label").alias("n"), F.sum("label").alias("right")).collect()
-    # The lowest margin above which at least 99 of 100 held-out proposals are personal data.
-    limit, n, right = 1.0, 0, 0.0
-    for margin, more, more_right in sorted(held, key=lambda r: -r["margin"]):
-        n, right = n + more, right + more_right
-        if right < 0.99 * n:
-            limit = max(limit, margin)
-    return trees, limit
+    held = labelled.where("held_out").select(trees.margin(F.array(*FEATURES)).alias("margin"), "kind", "label", "step")
+    held = held.groupBy("kind", "margin").agg(F.sum("step").alias("n"), F.sum(F.col("label") * F.col("step")).alias("right")).collect()
+    return trees, {kind: calibrated([r for r in held if r["kind"] == kind]) for kind in KINDS}
+
+
+def calibrated(held: list, least: float = 0.5, precision: float = 0.99) -> float:
+    """The lowest margin, `least` or more, above which that share of held-out proposals is right."""
+    limit, n, right = least, 0, 0.0
+    for row in sorted(held, key=lambda r: -r["margin"]):
+        n, right = n + row["n"], right + row["right"]
+        if right < precision * n:
+            limit = max(limit, row["margin"])
+    return limit
 
 
 def kind_of(match: Column) -> Column:
@@ -184,9 +212,16 @@ def kind_of(match: Column) -> Column:
     )
 
 
-def added_spans(proposals: Column, base: Column, trees: BoostedTrees, limit: float) -> Column:
-    """Proposals above the limit and clear of base spans; of overlapping ones the best stays."""
-    clear = F.filter(proposals, lambda s: ~F.exists(base, lambda b: overlaps(b, s)))
+def may_be_added(match: Column) -> Column:
+    """Cards and IP addresses pass their check, e-mail addresses are whole, phone numbers are written like some."""
+    kind = kind_of(match)
+    strict = [(kind == name) & is_whole(PATTERNS[name], match) & holds(name, match) for name in ("email", "ip", "card")]
+    return reduce(or_, strict, (kind == "phone") & is_whole(NATIONAL, match))
+
+
+def added_spans(proposals: Column, base: Column, trees: BoostedTrees, limits: dict[str, float]) -> Column:
+    """Proposals above their kind's limit and clear of base spans; of overlapping ones the best stays."""
+    clear = F.filter(proposals, lambda s: ~F.exists(base, lambda b: overlaps(b, s)) & may_be_added(s["match"]))
     scored = F.transform(
         clear,
         lambda s: F.struct(
@@ -194,7 +229,8 @@ def added_spans(proposals: Column, base: Column, trees: BoostedTrees, limit: flo
             let(F.array(*features(s).values()), trees.margin).alias("margin"),
         ),
     )
-    chosen = F.array_sort(F.filter(scored, lambda s: s["margin"] > limit))
+    limit = lambda kind: F.coalesce(*[F.when(kind == name, F.lit(float(least))) for name, least in limits.items()])
+    chosen = F.array_sort(F.filter(scored, lambda s: s["margin"] > limit(s["kind"])))
 
     def add(kept: Column, span: Column) -> Column:
         last = F.try_element_at(kept, F.lit(-1))
@@ -210,8 +246,8 @@ def added_spans(proposals: Column, base: Column, trees: BoostedTrees, limit: flo
 def find_personal_data(documents: DataFrame, columns: list[str], text: str = "text", most: int = TRAINING_SPANS) -> DataFrame:
     """(row, base, spans) of every document: `row` is a struct of the given columns, the others are arrays.
 
-    Both hold structs (kind, start, end) by kind as listed, then by start. The trees are fitted to at
-    most `most` proposals; every document is searched and scored.
+    Both hold structs (kind, start, end) by kind as listed, then by start. The trees are fitted to
+    about `most` proposals; every document is searched and scored.
     """
     whole = F.col("_text")
     some = whole.rlike("[0-9@]")

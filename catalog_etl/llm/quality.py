@@ -18,6 +18,8 @@ from catalog_etl.llm.tables import joined_by_group, written
 
 BLANK = " \t\n\x0b\f\r"
 BLANKS = r"[\x20\x09-\x0D]+"
+#: The strength of the prior, in documents, where hosts do not differ beyond chance.
+STRONGEST = 1e6
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -79,6 +81,22 @@ def measured(documents: DataFrame, text: Column) -> DataFrame:
     return rows.withColumn("base_failed", failed)
 
 
+def beta_prior(hosts: int, n: int, failures: int, squares: float, spread: float) -> tuple[float, float]:
+    """Mean and strength, in documents, of the beta prior of the hosts' failure rates, by the method of moments.
+
+    Takes the number of hosts, of documents and of failures, and over all hosts the sums of documents squared
+    and of failures squared by documents. Hosts count by their documents. The less their rates differ
+    beyond chance, the stronger the prior.
+    """
+    mean = failures / n if n else 0.0
+    chance = mean * (1 - mean)
+    room = n - squares / n - (hosts - 1) if n else 0.0
+    if chance <= 0 or room <= 0:
+        return mean, STRONGEST
+    alike = ((spread - n * mean * mean) / chance - (hosts - 1)) / room
+    return mean, min(STRONGEST, 1 / alike - 1) if 0 < alike < 1 else (0.0 if alike >= 1 else STRONGEST)
+
+
 def host_verdicts(rows: DataFrame, limit: float) -> DataFrame:
     """(host, documents, host_kept) from rows with a host and `base_failed`."""
     hosts = written(
@@ -87,11 +105,12 @@ def host_verdicts(rows: DataFrame, limit: float) -> DataFrame:
         ),
         "hosts",
     )
-    rate = F.col("failures") / F.col("documents")
-    over = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("variance")).first()
-    mean, variance = over["mean"] or 0.0, over["variance"] or 0.0
-    # Beta prior by the method of moments; at least as strong as ten documents.
-    strength = max(10.0, mean * (1 - mean) / variance - 1) if variance > 0 else 10.0
+    n, failures = F.col("documents"), F.col("failures")
+    over = hosts.where("host <> ''").agg(
+        F.count(F.lit(1)).alias("hosts"), F.sum(n).alias("n"), F.sum(failures).alias("failures"),
+        F.sum(n.cast("double") * n).alias("squares"), F.sum(failures.cast("double") * failures / n).alias("spread"),
+    ).first()
+    mean, strength = beta_prior(*over)
     shrunk = (F.col("failures") + strength * mean) / (F.col("documents") + strength)
     return hosts.select("host", "documents", ((shrunk <= limit) | (F.col("host") == "")).alias("host_kept"))
 

@@ -14,7 +14,7 @@ from catalog_etl.llm import simhash
 from catalog_etl.llm.decontamination import contaminated_documents, with_benchmark_matches
 from catalog_etl.llm.packing import PackingPlan, pack_documents
 from catalog_etl.llm.piece_counts import count_pieces
-from catalog_etl.llm.quality import MEASURES, judged
+from catalog_etl.llm.quality import MEASURES, beta_prior, judged
 from catalog_etl.llm.sharding import difference, shard_documents
 from catalog_etl.llm.simhash import near_duplicates, trie_links
 from catalog_etl.llm.token_files import decode_block, encode_block, token_file_digests
@@ -220,10 +220,31 @@ def test_reordered_benchmark_passages_are_found(spark):
     }
     documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     rows = {(r["doc_id"], r["item_id"]): r["coverage"] for r in contaminated_documents(documents, benchmark).collect()}
-    assert rows == {(1, 1): 1.0, (6, 1): pytest.approx(13 / 20)}
+    assert rows == {(1, 1): 1.0, (6, 1): pytest.approx(13 / 20), (5, 3): 1.0}
     assert with_benchmark_matches(documents, benchmark.limit(0)).where("size(benchmark_matches) > 0").count() == 0
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    items = [(1, "capital of Peru?"), (2, "水は何度で沸騰しますか"), (3, "..."), (4, "Lima")]
+    texts = {1: "What is the capital of Peru? Lima!", 2: "capital of old Peru", 3: "問題:水は何度で沸騰しますか。答えは百度", 4: "今日は天気がいいですね", 5: None}
+    tables = spark.createDataFrame(list(texts.items()), "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    rows = {(r["doc_id"], r["item_id"]): r["coverage"] for r in contaminated_documents(*tables).collect()}
+    assert rows == {(1, 1): 1.0, (1, 4): 1.0, (3, 2): 1.0}
+
+
+def test_hosts_that_differ_get_a_weak_prior(spark):
+    def prior(hosts):
+        n = sum(d for d, _ in hosts)
+        return beta_prior(len(hosts), n, sum(f for _, f in hosts), sum(d * d for d, _ in hosts), sum(f * f / d for d, f in hosts))
+
+    rng = np.random.default_rng(3)
+    sizes = rng.integers(5, 200, 3000)
+    drawn = [(int(n), int(rng.binomial(n, p))) for n, p in zip(sizes, rng.beta(2, 6, 3000))]
+    assert prior(drawn) == (pytest.approx(0.25, abs=0.01), pytest.approx(8, rel=0.1))
+    assert prior([(100, 10)] * 50)[1] > 1000 and prior([(10, 0), (10, 10)])[1] < 0.1
+    assert prior([(5, 0)]) == (0, 1e6) and beta_prior(0, None, None, None, None) == (0, 1e6)
+
+
 def test_empty_tables_give_empty_results(spark, documents):
     none = documents.limit(0)
     for result in (

@@ -112,6 +112,30 @@ def test_cards_side_by_side_and_phones_without_plus_are_added(spark):
     assert {t: masked[t] for t in cases} == cases
 
 
+def test_added_spans_depend_on_content_and_context_not_on_row_order(spark):
+    # Made-up cards and phone numbers; the same digits after "order no" are no phone number.
+    rng = random.Random(12)
+    cards = []
+    while len(cards) < 80:
+        n = "4" + "".join(rng.choices("0123456789", k=15))
+        if luhn(n):
+            cards.append(n)
+    rows = [f"river {n} stone" for n in cards[:60]] + [f"{a} {b}" for a, b in zip(cards[60:70], cards[70:])]
+    for _ in range(150):
+        local = f"{rng.randrange(200, 999)}-555-{rng.randrange(1000, 9999)}"
+        rows += [f"please call +1 {local} soon", f"your order no {local} left"]
+    cases = {"please call 212-555-0147 soon": "please call [PHONE] soon", "your order no 212-555-0147 left": "your order no 212-555-0147 left"}
+    rows += cases
+    results = []
+    for order in (rows, rows[::-1]):
+        table = spark.createDataFrame([(t,) for t in order], "text string").repartition(1 + len(results))
+        found = find_personal_data(table, ["text"], most=400)
+        results.append({r["text"]: r["masked"] for r in found.select("row.text", redacted(F.col("row.text"), F.col("spans")).alias("masked")).collect()})
+    assert results[0] == results[1]
+    assert {t: results[0][t] for t in cases} == cases
+    assert all(results[0][f"{a} {b}"] == "[CARD] [CARD]" for a, b in zip(cards[60:70], cards[70:]))
+
+
 def test_page_text_is_the_article(spark):
     rng = random.Random(6)
     rows, want = [], {}
