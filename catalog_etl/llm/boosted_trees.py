@@ -65,12 +65,16 @@ class BoostedTrees:
         return 1 / (1 + np.exp(-2 * sum(weight * value(tree) for weight, tree in self.trees)))
 
 
-def fit_boosted_trees(rows: DataFrame, names: list[str], label: str, trees: int = 10, depth: int = 3) -> BoostedTrees:
-    """Fits to rows with numeric columns of these names and a label of 0 or 1, both of which must occur."""
+def fit_boosted_trees(
+    rows: DataFrame, names: list[str], label: str, trees: int = 10, depth: int = 3, weight: str | None = None
+) -> BoostedTrees:
+    """Fits to rows with numeric columns of these names and a label of 0 or 1, both of which must occur.
+
+    `weight` names a column that says how much each row counts.
+    """
     vectors = VectorAssembler(inputCols=names, outputCol="_features").transform(rows)
-    model = GBTClassifier(
-        featuresCol="_features", labelCol=label, maxIter=trees, maxDepth=depth, stepSize=0.3, seed=7
-    ).fit(vectors)
+    learner = GBTClassifier(featuresCol="_features", labelCol=label, maxIter=trees, maxDepth=depth, stepSize=0.3, seed=7)
+    model = (learner.setWeightCol(weight) if weight else learner).fit(vectors)
     return BoostedTrees(names, _parsed(model.toDebugString, names))
 
 

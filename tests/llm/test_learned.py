@@ -136,6 +136,20 @@ def test_added_spans_depend_on_content_and_context_not_on_row_order(spark):
     assert all(results[0][f"{a} {b}"] == "[CARD] [CARD]" for a, b in zip(cards[60:70], cards[70:]))
 
 
+def test_every_proposal_teaches_however_little_it_weighs(spark):
+    # Made-up phone numbers and order numbers, far more than the weight that they share.
+    rng = random.Random(21)
+    rows = []
+    for _ in range(300):
+        local = f"{rng.randrange(200, 999)}-555-{rng.randrange(1000, 9999)}"
+        rows += [f"please call +1 {local} soon", f"your order no {local} left"]
+    cases = {"please call 212-555-0147 soon": "please call [PHONE] soon", "your order no 212-555-0147 left": "your order no 212-555-0147 left"}
+    table = spark.createDataFrame([(t,) for t in [*rows, *cases]], "text string")
+    found = find_personal_data(table, ["text"], most=8).select("row.text", redacted(F.col("row.text"), F.col("spans")).alias("masked"))
+    masked = {r["text"]: r["masked"] for r in found.collect()}
+    assert {t: masked[t] for t in cases} == cases
+
+
 def test_page_text_is_the_article(spark):
     rng = random.Random(6)
     rows, want = [], {}
