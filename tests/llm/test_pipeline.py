@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 
 import pytest
 
@@ -46,3 +47,14 @@ def test_stages_keep_the_right_documents_and_all_columns(spark, tables):
 @pytest.mark.parametrize("stage", [stage for _, stage in pipeline.STAGES])
 def test_stage_of_no_documents(spark, tables, stage):
     assert stage(spark, documents(spark, []), tables[0]).count() == 0
+
+
+def test_masking_learns_from_every_document(spark, monkeypatch):
+    # Made-up phone and order numbers far more than the weight that they share.
+    local = [f"{200 + i}-555-{1000 + 7 * i}" for i in range(300)]
+    texts = [t for n in local for t in (f"please call +1 {n} soon", f"your order no {n} left")] + ["please call 212-555-0147 soon"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(pipeline, "find_personal_data", partial(pipeline.find_personal_data, most=8))
+    masked = {r["doc_id"]: r["text"] for r in pipeline.mask_personal_data(spark, docs, "").collect()}
+    assert len(masked) == len(texts) and masked[len(texts) - 1] == "please call [PHONE] soon"
+    assert all(masked[2 * i] == "please call [PHONE] soon" and masked[2 * i + 1] == texts[2 * i + 1] for i in range(300))
