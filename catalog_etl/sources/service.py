@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
 from pyspark.serializers import CPickleSerializer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -30,6 +30,8 @@ from catalog_etl.sources.api import urllib_get
 LOOKUP_SCHEMA = "harvest_id bigint, key bigint, status int, body string"
 NO_ANSWER = (-1, None)
 ANSWERS_PER_FILE = 500
+#: So many pages of a harvest, which are asked for one after another, lie in one file.
+PAGES_TOGETHER = 50
 
 
 class Service(Protocol):
@@ -76,7 +78,8 @@ class RecordedService:
     """Answers from responses recorded earlier: for each request the latest, or none.
 
     The answers lie in a folder that every executor can read, in small files by a checksum of the
-    request, so a worker reads only what it is asked for.
+    request, so a worker reads only what it is asked for. Lookups sent in the order of `place` read
+    each file once.
     """
 
     def __init__(self, folder: str, parts: int):
@@ -86,18 +89,24 @@ class RecordedService:
     def record(cls, listing_pages: DataFrame, detail_responses: DataFrame, folder: str) -> RecordedService:
         """Writes the answers to a new folder."""
         request = lambda kind, target: F.concat_ws("/", "harvest_id", F.lit(kind), target).alias("request")
-        pages = latest_response(listing_pages, ["harvest_id", "page"]).select(request("page", "page"), "status", "body")
-        details = latest_response(detail_responses, ["harvest_id", "key"]).select(request("key", "key"), "status", "body")
-        parts = (listing_pages.count() + detail_responses.count()) // ANSWERS_PER_FILE + 1
-        part = (F.crc32(F.col("request").cast("binary")) % parts).alias("part")
-        answers = pages.unionByName(details).select("*", part)
-        answers.repartition("part").write.partitionBy("part").parquet(folder)
-        return cls(folder, parts)
+        service = cls(folder, (listing_pages.count() + detail_responses.count()) // ANSWERS_PER_FILE + 1)
+        chosen = lambda rows, kind, target: latest_response(rows, ["harvest_id", target]).select(
+            request(kind, target), "status", "body", service.place(kind, target).alias("part")
+        )
+        answers = chosen(listing_pages, "page", "page").unionByName(chosen(detail_responses, "key", "key"))
+        answers.repartition("part").sortWithinPartitions("part").write.partitionBy("part").parquet(folder)
+        return service
+
+    def place(self, kind: str = "key", target: str = "key") -> Column:
+        """The file with the answer to the request of a row (harvest_id, key)."""
+        near = F.floor(F.col(target) / PAGES_TOGETHER) if kind == "page" else F.col(target)
+        return F.crc32(F.concat_ws("/", "harvest_id", F.lit(kind), near).cast("binary")) % self.parts
 
     def get(self, path: str, params: dict[str, int]) -> tuple[int, str | None]:
         kind, target = ("page", params["page"]) if path == "games" else ("key", path.removeprefix("games/"))
-        request = f"{params['harvest']}/{kind}/{target}"
-        return _answers(self.folder, zlib.crc32(request.encode()) % self.parts).get(request, NO_ANSWER)
+        near = target // PAGES_TOGETHER if kind == "page" else target
+        part = zlib.crc32(f"{params['harvest']}/{kind}/{near}".encode()) % self.parts
+        return _answers(self.folder, part).get(f"{params['harvest']}/{kind}/{target}", NO_ANSWER)
 
 
 # ---------------------------------------------------------------- listing pages
@@ -172,7 +181,10 @@ def request_pages(spark: SparkSession, service: Service, harvest_runs: DataFrame
 
 
 def request_details(service: Service, wanted: DataFrame, in_flight: int) -> DataFrame:
-    """(harvest_id, key, status, body) for each row (harvest_id, key). Reading it again sends the requests again."""
+    """(harvest_id, key, status, body) for each row (harvest_id, key). Reading it again sends the requests again.
+
+    A service with a `place` gets the requests in that order.
+    """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,4 +197,9 @@ def request_details(service: Service, wanted: DataFrame, in_flight: int) -> Data
                 arrays = [pa.array(column, kind) for column, kind in zip(columns, types)]
                 yield pa.RecordBatch.from_arrays(arrays, names=["harvest_id", "key", "status", "body"])
 
-    return wanted.select("harvest_id", "key").repartition(in_flight).mapInArrow(ask, LOOKUP_SCHEMA)
+    requests = wanted.select("harvest_id", "key")
+    if place := getattr(service, "place", None):
+        requests = requests.repartition(in_flight, place()).sortWithinPartitions(place())
+    else:
+        requests = requests.repartition(in_flight)
+    return requests.mapInArrow(ask, LOOKUP_SCHEMA)
