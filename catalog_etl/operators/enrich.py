@@ -44,8 +44,10 @@ def enrich_keep(listing: DataFrame, lookups: DataFrame) -> DataFrame:
     absent, null when it is JSON null); anything else gives the failure text.
     """
     joined = listing.join(_lookup_side(lookups), LOOKUP_KEYS, "left")
-    description = F.when(F.coalesce(F.col("is_object"), F.lit(False)), F.col("object_description")).otherwise(
-        F.lit(FAILED_DESCRIPTION)
+    description = (
+        F.when(F.col("ok"), F.col("detail.description"))
+        .when(F.col("is_object"), F.col("object_description"))
+        .otherwise(F.lit(FAILED_DESCRIPTION))
     )
     return joined.select(*listing.columns, description.alias("description"))
 

@@ -16,9 +16,9 @@ def chosen_lookups(details: DataFrame, wanted: DataFrame | None = None) -> DataF
 
     Columns: harvest_id, key, status, fetched_at, ok (status 200 and the body fits the raw record
     types), is_object (status 200 and the body is a JSON object), has_description (the body holds
-    the key), description_value (the body's description as text), object_description (that text
-    with the default for an absent key, when the body is a JSON object), and `detail`, the eleven fields
-    with the default description applied. Bodies are parsed here, once per pair.
+    the key), `detail`, the eleven fields with the default description applied, and object_description
+    (the description of a JSON object that gives no `detail`, with the same default), so that no
+    description is carried twice. Bodies are parsed here, once per pair.
     """
     if wanted is not None:
         keys = wanted.select("harvest_id", F.col("id").alias("key")).distinct()
@@ -28,8 +28,6 @@ def chosen_lookups(details: DataFrame, wanted: DataFrame | None = None) -> DataF
     is_ok = (F.col("status") == 200) & raw_record_fits(parsed, F.col("body"))
     is_object = (F.col("status") == 200) & is_json_object(F.col("body"))
     has_description = F.coalesce(has_json_key(F.col("body"), "description"), F.lit(False))
-    # Partial results keep a well-typed description even when another field does not fit.
-    description_value = parsed.getField("description")
     with_parts = chosen.select(
         "harvest_id",
         "key",
@@ -39,19 +37,14 @@ def chosen_lookups(details: DataFrame, wanted: DataFrame | None = None) -> DataF
         is_ok.alias("ok"),
         is_object.alias("is_object"),
         has_description.alias("has_description"),
-        F.when(is_object, description_value).alias("description_value"),
-    )
-    with_parts = with_parts.withColumn(
-        "object_description",
-        F.when(
-            F.col("is_object"),
-            F.when(F.col("has_description"), F.col("description_value")).otherwise(F.lit(DEFAULT_DESCRIPTION)),
-        ),
     )
+    # Partial results keep a well-typed description even when another field does not fit.
+    description = F.when(F.col("has_description"), F.col("_parsed.description")).otherwise(F.lit(DEFAULT_DESCRIPTION))
+    with_parts = with_parts.withColumn("object_description", F.when(F.col("is_object") & ~F.col("ok"), description))
     fields = []
     for name in RAW_RECORD_COLUMNS:
         value = F.col("_parsed").getField(name)
         if name == "description":
-            value = F.when(F.col("has_description"), value).otherwise(F.lit(DEFAULT_DESCRIPTION))
+            value = description
         fields.append(value.alias(name))
     return with_parts.withColumn("detail", F.when(F.col("ok"), F.struct(*fields))).drop("_parsed")

@@ -22,6 +22,10 @@ from catalog_etl.sinks.staging import add_empty_partitions, json_sink, read_stag
 from catalog_etl.sources.tables import read_table
 
 
+#: So many records of a harvest, or all if fewer, are staged by one task.
+RECORDS_TOGETHER = 20_000
+
+
 @dataclass
 class HarvestTables:
     runs: DataFrame
@@ -208,9 +212,19 @@ def harvest_view(t: HarvestTables, persist_dir: str | None = None) -> HarvestVie
 
 
 def harvested_records(view: HarvestView) -> DataFrame:
-    """Records of successful lookups, all fields from the detail body, numbered per harvest."""
-    enriched = enrich_drop(view.elements.select("harvest_id", "page", "pos", "id"), view.lookups)
-    return arrival_index(enriched).select("harvest_id", "seq", *RAW_RECORD_COLUMNS)
+    """Records of successful lookups, all fields from the detail body, numbered per harvest.
+
+    The listed ids are numbered before they get their details, so the sort moves no details.
+    """
+    found = view.lookups.where("ok").select("harvest_id", F.col("key").alias("id"))
+    listed = view.elements.select("harvest_id", "page", "pos", "id").join(found, ["harvest_id", "id"], "left_semi")
+    return enrich_drop(arrival_index(listed), view.lookups).select("harvest_id", "seq", *RAW_RECORD_COLUMNS)
+
+
+def stage_records(records: DataFrame, path: str) -> None:
+    """Writes numbered records as JSON, a folder per harvest, records with near numbers side by side."""
+    near = records.repartition("harvest_id", F.floor(F.col("seq") / RECORDS_TOGETHER))
+    json_sink(near, path, partition_by="harvest_id")
 
 
 STAGED_SCHEMA = T.StructType(
@@ -248,8 +262,7 @@ def harvest_details_only(spark: SparkSession, tables_dir: str, out_dir: str | No
     out_dir = out_dir or work_dir(spark, "harvest_details_only")
     t = HarvestTables.load(spark, tables_dir)
     view = harvest_view(t, persist_dir=f"{out_dir}/responses")
-    records = harvested_records(view)
-    json_sink(records, f"{out_dir}/staged", partition_by="harvest_id")
+    stage_records(harvested_records(view), f"{out_dir}/staged")
     staged = read_staged(spark, f"{out_dir}/staged", STAGED_SCHEMA)
     counts = t.runs.select("harvest_id").join(
         staged.groupBy("harvest_id").agg(F.count(F.lit(1)).alias("n_records")), "harvest_id", "left"

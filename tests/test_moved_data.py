@@ -22,3 +22,17 @@ def test_lookups_read_each_file_of_answers_once(spark, odd, monkeypatch):
     assert len(set(places)) > 3
     changes = sum(a != b for a, b in zip(places, places[1:]))
     assert changes + 1 == len(set(places)) == len({place for _, place in places})
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        harvest.harvest_details_only,
+    ],
+)
+def test_records_are_numbered_without_their_contents(spark, odd, monkeypatch, job):
+    sorted_columns = []
+    number = harvest.arrival_index
+    monkeypatch.setattr(harvest, "arrival_index", lambda rows: sorted_columns.extend(rows.columns) or number(rows))
+    job(spark, odd)
+    assert {"harvest_id", "page", "pos"} <= set(sorted_columns) <= {"harvest_id", "page", "pos", "id"}
