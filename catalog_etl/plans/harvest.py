@@ -292,11 +292,10 @@ def harvest_keep_failures(spark: SparkSession, tables_dir: str, out_dir: str | N
     t = HarvestTables.load(spark, tables_dir)
     view = harvest_view(t, persist_dir=f"{out_dir}/responses")
     enriched = enrich_keep(view.elements.select("harvest_id", "page", "pos", "id", "record"), view.lookups)
-    rows = enriched.join(element_texts(t.listing_pages, view.pages), ["harvest_id", "page", "pos"], "left")
+    at = ["harvest_id", "page", "pos"]
+    rows = enriched.join(element_texts(t.listing_pages, view.pages), at, "left").join(arrival_index(view.elements.select(*at)), at)
     record = F.coalesce(F.col("record_text"), F.col("record")).alias("record")
-    numbered = arrival_index(rows.select("harvest_id", "page", "pos", "id", record, "description"))
-    staged_rows = numbered.select("harvest_id", "seq", "page", "pos", "id", "record", "description")
-    json_sink(staged_rows, f"{out_dir}/staged", partition_by="harvest_id")
+    stage_records(rows.select("harvest_id", "seq", "page", "pos", "id", record, "description"), f"{out_dir}/staged")
     add_empty_partitions(spark, f"{out_dir}/staged", "harvest_id", t.runs, KEPT_STAGED_SCHEMA)
     staged = read_staged(spark, f"{out_dir}/staged", KEPT_STAGED_SCHEMA)
     counts = t.runs.select("harvest_id").join(

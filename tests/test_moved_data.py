@@ -28,6 +28,7 @@ def test_lookups_read_each_file_of_answers_once(spark, odd, monkeypatch):
     "job",
     [
         harvest.harvest_details_only,
+        harvest.harvest_keep_failures,
     ],
 )
 def test_records_are_numbered_without_their_contents(spark, odd, monkeypatch, job):
