@@ -17,6 +17,7 @@ from catalog_etl.plans.harvest import (
     harvest_view,
     harvested_records,
     persist,
+    stage_records,
 )
 from catalog_etl.schemas import RAW_RECORD_COLUMNS, STORED_SCHEMA
 from catalog_etl.session import work_dir
@@ -152,7 +153,7 @@ def run_harvest(
 
 def stage_harvest(spark: SparkSession, tables: HarvestTables, staged_path: str) -> DataFrame:
     """Write the harvested records once per harvest as JSON and return them read back."""
-    json_sink(harvested_records(harvest_view(tables)), staged_path, partition_by="harvest_id")
+    stage_records(harvested_records(harvest_view(tables)), staged_path)
     return read_staged(spark, staged_path, STAGED_SCHEMA).select("harvest_id", "seq", *RAW_RECORD_COLUMNS)
 
 
