@@ -21,7 +21,7 @@ from catalog_etl.plans.harvest import (
 )
 from catalog_etl.schemas import RAW_RECORD_COLUMNS, STORED_SCHEMA
 from catalog_etl.session import work_dir
-from catalog_etl.sinks.staging import json_sink, read_staged
+from catalog_etl.sinks.staging import read_staged
 from catalog_etl.sinks.table import commit_unit, committed_units, ensure_table, load_new_sources
 from catalog_etl.sinks.table import read_table as read_stored_table
 from catalog_etl.sources.api import RecordedTransport, page_requests
@@ -195,7 +195,7 @@ def harvest_to_stored_table(spark: SparkSession, tables_dir: str, out_dir: str |
     t = HarvestTables.load(spark, tables_dir)
     run_dir = f"{out_dir}/runs/{uuid.uuid4().hex[:12]}"  # each run keeps its own responses and staged records
     view = harvest_view(t, persist_dir=f"{run_dir}/responses")
-    json_sink(harvested_records(view), f"{run_dir}/staged", partition_by="harvest_id")
+    stage_records(harvested_records(view), f"{run_dir}/staged")
     failed_requests_table(t, view).write.mode("append").parquet(f"{out_dir}/report_failed_requests")
     staged = read_staged(spark, f"{run_dir}/staged", STAGED_SCHEMA).join(
         t.runs.select("harvest_id", "started_at"), "harvest_id"

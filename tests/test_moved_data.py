@@ -29,6 +29,7 @@ def test_lookups_read_each_file_of_answers_once(spark, odd, monkeypatch):
     [
         harvest.harvest_details_only,
         harvest.harvest_keep_failures,
+        pipeline.harvest_to_stored_table,
         pipeline.resume_harvest_after_stop,
     ],
 )
