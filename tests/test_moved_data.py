@@ -39,3 +39,17 @@ def test_records_are_numbered_without_their_contents(spark, odd, monkeypatch, jo
     monkeypatch.setattr(harvest, "arrival_index", lambda rows: sorted_columns.extend(rows.columns) or number(rows))
     job(spark, odd)
     assert {"harvest_id", "page", "pos"} <= set(sorted_columns) <= {"harvest_id", "page", "pos", "id"}
+
+
+@pytest.mark.parametrize("plans, job", [(load, load.load_staging_files)])
+def test_whole_files_pass_through_python_in_small_batches(spark, odd, monkeypatch, plans, job):
+    seen = []
+
+    def watched(files):
+        checked = staging.check_array_files(files)
+        seen.append(checked._jdf.queryExecution().toString())
+        return checked
+
+    monkeypatch.setattr(plans, "check_array_files", watched)
+    job(spark, odd)
+    assert seen and all("BatchEvalPython" in plan and "ArrowEvalPython" not in plan for plan in seen)
