@@ -41,7 +41,7 @@ def test_records_are_numbered_without_their_contents(spark, odd, monkeypatch, jo
     assert {"harvest_id", "page", "pos"} <= set(sorted_columns) <= {"harvest_id", "page", "pos", "id"}
 
 
-@pytest.mark.parametrize("plans, job", [(load, load.load_staging_files)])
+@pytest.mark.parametrize("plans, job", [(load, load.load_staging_files), (arrivals, arrivals.load_new_arrivals)])
 def test_whole_files_pass_through_python_in_small_batches(spark, odd, monkeypatch, plans, job):
     seen = []
 
