@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import random
 import tempfile
 
+from catalog_etl.plans import similarity
 from catalog_etl.plans.learning import game_recommendations_by_description
 from catalog_etl.plans.snapshots import latest_details
 from tests.conftest import rows_of
@@ -32,6 +35,26 @@ def test_no_game_of_a_large_tag_set_is_out_of_reach(spark):
     assert found.select("other_id").distinct().count() > 290
 
 
+def test_closest_tags_among_narrow_and_very_wide_tag_sets(spark):
+    rng = random.Random(3)
+    names = [f"t{i}" for i in range(24)]
+    rows = [(i, ", ".join(rng.sample(names, rng.choice([1, 2, 3, 4, 9, 10, 11, 12, 20]))), "PC", None) for i in range(150)]
+    found = similarity.similar_games_by_tags(spark, stored_games(spark, rows)).collect()
+    tags = {i: {*genres.split(", "), "PC"} for i, genres, *_ in rows}
+    want = []
+    for i, own in tags.items():
+        others = sorted((-len(own & tags[j]) / len(own | tags[j]), j) for j in tags if j != i)
+        want += [(i, rank, j, -score) for rank, (score, j) in enumerate(others[:5], 1)]
+    assert sorted(map(tuple, found)) == sorted(want)
+
+
+def test_a_tag_that_all_games_have_does_not_pair_them_all(spark):
+    sets = [(sorted([99, *chosen]), [(i, i)]) for i, chosen in enumerate(itertools.combinations(range(24), 2))]
+    profiles = spark.createDataFrame(sets, "set array<int>, members array<struct<id:long,copy:long>>")
+    found = similarity._by_shared_parts(profiles.select("set"), profiles, 0.0, keep=6)
+    assert found.count() <= 7 * 6 * len(sets) < len(sets) ** 2 / 6
+
+
 def test_snapshot_merges_give_the_same_table_in_any_order(spark):
     at = dt.datetime(2026, 1, 1)
 
