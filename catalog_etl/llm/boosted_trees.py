@@ -66,14 +66,15 @@ class BoostedTrees:
 
 
 def fit_boosted_trees(
-    rows: DataFrame, names: list[str], label: str, trees: int = 10, depth: int = 3, weight: str | None = None
+    rows: DataFrame, names: list[str], label: str, trees: int = 10, depth: int = 3, weight: str | None = None, bins: int = 32
 ) -> BoostedTrees:
     """Fits to rows with numeric columns of these names and a label of 0 or 1, both of which must occur.
 
-    `weight` names a column that says how much each row counts.
+    `weight` names a column that says how much each row counts. Spark picks the limits to split at from a
+    sample of rows, unless there are no more than 10,000 or than the square of `bins`.
     """
     vectors = VectorAssembler(inputCols=names, outputCol="_features").transform(rows)
-    learner = GBTClassifier(featuresCol="_features", labelCol=label, maxIter=trees, maxDepth=depth, stepSize=0.3, seed=7)
+    learner = GBTClassifier(featuresCol="_features", labelCol=label, maxIter=trees, maxDepth=depth, maxBins=bins, stepSize=0.3, seed=7)
     model = (learner.setWeightCol(weight) if weight else learner).fit(vectors)
     return BoostedTrees(names, _parsed(model.toDebugString, names))
 

@@ -18,6 +18,7 @@ searched each on its own.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from operator import or_
 
@@ -190,10 +191,13 @@ def fitted(rows: DataFrame, most: int) -> tuple[BoostedTrees, dict[str, float]]
 
 def trees_for(formats: DataFrame) -> BoostedTrees:
     """Trees fitted to weighted formats; where only one verdict occurs, they always give that one."""
-    labels = {r["label"] for r in formats.select("label").distinct().collect()}
+    labels = {r["label"]: r["count"] for r in formats.groupBy("label").count().collect()}
     if len(labels) < 2:
         return BoostedTrees(FEATURES, [(1.0, -2.0 if 0.0 in labels else 2.0)])
-    return fit_boosted_trees(formats.orderBy(*FEATURES, "label", "kind", "half"), FEATURES, "label", weight="weight")
+    # So many bins that the limits to split at come from all formats.
+    n = sum(labels.values())
+    bins = 32 if n <= 10_000 else math.isqrt(n) + 1
+    return fit_boosted_trees(formats.orderBy(*FEATURES, "label", "kind", "half"), FEATURES, "label", weight="weight", bins=bins)
 
 
 def calibrated(held: list, least: float = 0.5, precision: float = 0.99) -> float:

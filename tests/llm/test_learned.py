@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from catalog_etl.llm.page_text import Page, extract_main_text
-from catalog_etl.llm.personal_data import find_personal_data, listed, personal_data_report, redacted
+from catalog_etl.llm.personal_data import FEATURES, find_personal_data, listed, personal_data_report, redacted, trees_for
 from catalog_etl.llm.toxicity import score_toxicity
 
 WORDS = "river stone light walk table green open window paper slow north garden music early winter bread".split()
@@ -150,6 +150,18 @@ def test_every_proposal_teaches_however_little_it_weighs(spark):
     assert {t: masked[t] for t in cases} == cases
 
 
+def test_one_rare_format_among_many_is_learned(spark):
+    rare = F.when(F.col("id") == 20_000, 1.0).otherwise(0.0)
+    formats = spark.range(40_000).select(
+        *[(rare if name == "dots" else F.lit(0.0)).alias(name) for name in FEATURES], rare.alias("label"),
+        F.lit("ip").alias("kind"), F.lit(0).alias("half"), F.when(rare == 1, 40_000.0).otherwise(1.0).alias("weight"),
+    )
+    trees = trees_for(formats)
+    margin = lambda dots: trees.margin(F.array(*[F.lit(dots if name == "dots" else 0.0) for name in FEATURES]))
+    found = spark.range(1).select(margin(1.0).alias("rare"), margin(0.0).alias("common")).first()
+    assert found["rare"] > 0 > found["common"]
+
+
 def test_page_text_is_the_article(spark):
     rng = random.Random(6)
     rows, want = [], {}
