@@ -7,6 +7,9 @@ import itertools
 import random
 import tempfile
 
+from pyspark.sql import functions as F
+
+from catalog_etl.operators.neighbours import signature
 from catalog_etl.plans import similarity
 from catalog_etl.plans.learning import game_recommendations_by_description
 from catalog_etl.plans.snapshots import latest_details
@@ -35,6 +38,11 @@ def test_no_game_of_a_large_tag_set_is_out_of_reach(spark):
     assert found.select("other_id").distinct().count() > 290
 
 
+def test_words_are_split_once_for_all_min_hashes(spark):
+    signed = spark.createDataFrame([("a b c",)], "text string").select(signature(F.split("text", " ")).alias("words"))
+    assert signed._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_closest_tags_among_narrow_and_very_wide_tag_sets(spark):
     rng = random.Random(3)
     names = [f"t{i}" for i in range(24)]
