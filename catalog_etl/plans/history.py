@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from catalog_etl.functions.jsonbody import parse_raw_record, raw_record_columns
 from catalog_etl.operators.flatten import flatten_records
 from catalog_etl.operators.responses import first_row_per_key
 from catalog_etl.operators.versions import replaced_versions
 from catalog_etl.plans.harvest import persist
 from catalog_etl.plans.snapshots import counted_details
-from catalog_etl.schemas import DEFAULT_DESCRIPTION, STORED_COLUMNS, STORED_FIELDS, STORED_SCHEMA
+from catalog_etl.schemas import DEFAULT_DESCRIPTION, RAW_RECORD_COLUMNS, STORED_COLUMNS, STORED_FIELDS, STORED_SCHEMA
 from catalog_etl.session import work_dir
 from catalog_etl.sinks.buckets import BucketedTable
 from catalog_etl.sources.tables import read_table
@@ -66,12 +67,19 @@ def stored_games_history(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def deciding_answers(details: DataFrame, ids: DataFrame) -> DataFrame:
-    """The latest word on each of the ids: its flattened details, or `gone` if the service no longer has the game."""
-    found = counted_details(details).withColumn("gone", F.lit(False))
-    gone = details.where("status = 404").select(F.col("key").alias("id"), "fetched_at", F.lit(True).alias("gone"))
-    answers = found.unionByName(gone, allowMissingColumns=True).join(ids.select("id"), "id", "left_semi")
+    """The latest word on each of the ids: its flattened details, or `gone` if the service no longer has the game.
+
+    Responses are dealt out before they are parsed, so that no task sorts more of them than others, however
+    large the files are. Until one per id is left they carry their body alone, which is then parsed again.
+    """
+    details = details.select("key", "status", "fetched_at", "body").repartition("key", "fetched_at")
+    found = counted_details(details).select("id", "fetched_at", F.lit(False).alias("gone"), "body")
+    gone = details.where("status = 404").select(F.col("key").alias("id"), "fetched_at", F.lit(True).alias("gone"), F.lit(None).cast("string").alias("body"))
+    answers = found.unionByName(gone).join(ids.select("id"), "id", "left_semi")
     latest = first_row_per_key(answers, ["id"], [F.col("fetched_at").desc(), F.col("gone").asc(), F.col("body").asc()])
-    return flatten_records(latest, carry=("gone",))
+    parsed = latest.withColumn("_parsed", parse_raw_record(F.col("body")))
+    record = [column for name, column in zip(RAW_RECORD_COLUMNS, raw_record_columns(F.col("_parsed"), F.col("body"))) if name != "id"]
+    return flatten_records(parsed.select("id", "gone", *record), carry=("gone",))
 
 
 def sync_catalogue(spark: SparkSession, details: DataFrame, catalogue: BucketedTable, archive: BucketedTable) -> DataFrame:

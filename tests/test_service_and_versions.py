@@ -166,6 +166,14 @@ def test_sync_rewrites_only_what_changed(spark, odd):
     assert len(rewritten) == 1
 
 
+def test_answers_are_dealt_out_and_sorted_without_their_parsed_fields(spark, odd):
+    answers = history.deciding_answers(read_table(spark, odd, "detail_responses"), read_table(spark, odd, "stored_games"))
+    plan = answers._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [key" in plan
+    sorted_rows = plan[plan.index("Window [") :]
+    assert " AS parent_platforms" not in sorted_rows and " AS genres" not in sorted_rows
+
+
 # ---------------------------------------------------------------- arrivals
 
 
