@@ -24,16 +24,19 @@ def with_last_before(rows: DataFrame, value: Column, name: str, key: str, at: st
     return found.withColumn(name, F.coalesce("_same_day", "_before")).drop("_value", "_day", "_before", "_same_day")
 
 
-def replaced_versions(responses: DataFrame, values: Sequence[str], key: str = "id", at: str = "fetched_at") -> DataFrame:
+def replaced_versions(responses: DataFrame, values: Sequence[str], text: str, key: str = "id", at: str = "fetched_at") -> DataFrame:
     """One row per version that a later one replaced: key, valid_from, replaced_at, its values, and which of them changed.
 
     A version is a run of responses that agree in all values, null-safe. `responses` holds one row per key and time.
+    `text` names the value that takes most room: versions are compared by its SHA-256 digest and get it back at the end.
     """
-    rows = responses.select(key, at, F.struct(*values).alias("_now"))
+    short = [F.sha2(v, 256).alias(v) if v == text else F.col(v) for v in values]
+    rows = responses.select(key, at, F.struct(*short).alias("_now"))
     rows = with_last_before(rows, F.col("_now"), "_old", key, at)
-    starts = ~F.col("_now").eqNullSafe(F.col("_old"))
-    rows = with_last_before(rows, F.when(starts, F.col(at)), "valid_from", key, at)
     changed = [F.when(~F.col(f"_now.{v}").eqNullSafe(F.col(f"_old.{v}")), F.lit(v)) for v in values]
-    return rows.where(starts & F.col("_old").isNotNull()).select(
-        key, "valid_from", F.col(at).alias("replaced_at"), "_old.*", F.array_compact(F.array(*changed)).alias("changed")
-    )
+    starts = rows.where(~F.col("_now").eqNullSafe(F.col("_old"))).select(key, at, "_old", F.array_compact(F.array(*changed)).alias("changed"))
+    # Only the first responses of versions are left, so the last one before is where the replaced version began.
+    starts = with_last_before(starts, F.col(at), "valid_from", key, at).where(F.col("_old").isNotNull())
+    texts = responses.select(key, F.col(at).alias("valid_from"), text)
+    old = [F.col(v) if v == text else F.col(f"_old.{v}") for v in values]
+    return starts.join(texts, [key, "valid_from"]).select(key, "valid_from", F.col(at).alias("replaced_at"), *old, "changed")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from catalog_etl.functions.jsonbody import parse_raw_record, raw_record_columns
+from catalog_etl.functions.jsonbody import body_description, parse_raw_record, raw_record_columns
 from catalog_etl.operators.flatten import flatten_records
 from catalog_etl.operators.responses import first_row_per_key
 from catalog_etl.operators.versions import replaced_versions
@@ -47,15 +47,20 @@ def merge_into_history(spark: SparkSession, details: DataFrame, out_dir: str) ->
     seen = table("responses", RESPONSE_SCHEMA, "fetched_at")
     history, snapshot = table("history", HISTORY_SCHEMA), table("snapshot", SNAPSHOT_SCHEMA)
     moment = ["id", "fetched_at"]
-    counted = first_row_per_key(counted_details(details), moment, [F.col("body").asc()])
+    # The body holds the description too, so it is moved once.
+    counted = first_row_per_key(counted_details(details).drop("description"), moment, [F.col("body").asc()])
+    counted = counted.withColumn("description", body_description(F.col("body")))
     new = persist(flatten_records(counted, carry=("fetched_at", "body")), work_dir(spark, "new_responses"))
-    known = seen.rows().select(*moment, F.col("body").alias("known"))
-    fresh = new.join(known, moment, "left").where("known IS NULL OR body < known")
+    merged, fresh = new, new
+    if seen.exists():
+        known = seen.rows().select(*moment, F.col("body").alias("known"))
+        fresh = new.join(known, moment, "left").where("known IS NULL OR body < known")
     touched = seen.buckets_of(fresh)
     if touched:
-        merged = seen.rows(touched).unionByName(seen.within(new, touched))
-        merged = persist(first_row_per_key(merged, moment, [F.col("body").asc()]), work_dir(spark, "merged_responses"))
-        history.overwrite(replaced_versions(merged, VALUES), touched)
+        if seen.exists():
+            merged = seen.rows(touched).unionByName(seen.within(new, touched))
+            merged = persist(first_row_per_key(merged, moment, [F.col("body").asc()]), work_dir(spark, "merged_responses"))
+        history.overwrite(replaced_versions(merged, VALUES, "description"), touched)
         snapshot.overwrite(first_row_per_key(merged, ["id"], [F.col("fetched_at").desc()]), touched)
         seen.overwrite(merged, touched)
     return history.rows()

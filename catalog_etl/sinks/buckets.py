@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,9 +66,19 @@ class BucketedTable:
         marks = self.spark.createDataFrame([(b,) for b in buckets], f"{BUCKET} int")
         rows = rows.select(*self.schema.names, self.bucket().alias(BUCKET)).unionByName(marks, allowMissingColumns=True)
         change = uuid.uuid4().hex
-        rows.write.parquet(f"{self.changes}/partial-{change}")
-        self.files.rename(f"{self.changes}/partial-{change}", f"{self.changes}/{READY}{change}")
-        self.files.remove(self.apply_change(f"{READY}{change}"))
+        partial = f"{self.changes}/partial-{change}"
+        if self.exists():
+            rows.write.parquet(partial)
+        else:
+            self.in_buckets(rows).parquet(partial)
+        self.files.rename(partial, f"{self.changes}/{READY}{change}")
+        if applied := self.apply_change(f"{READY}{change}"):
+            self.files.remove(applied)
+
+    def in_buckets(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer of the rows in the table's own layout, a folder per bucket."""
+        rows = rows.repartition(BUCKET, *self.spread).sortWithinPartitions(BUCKET, self.key, *self.spread)
+        return rows.write.partitionBy(BUCKET)
 
     def complete_changes(self) -> None:
         """Applies a change whose rows were complete when its writer stopped."""
@@ -76,12 +86,17 @@ class BucketedTable:
             if name.startswith(READY):
                 self.apply_change(name)
 
-    def apply_change(self, name: str) -> str:
-        """Replaces the buckets that the change holds, and returns the folder where its rows then lie."""
+    def apply_change(self, name: str) -> str | None:
+        """Replaces the buckets that the change holds, and returns the folder where its rows then lie.
+
+        The first change has the table's layout and becomes the table, so nothing is left of it.
+        """
+        if not self.exists():
+            self.files.rename(f"{self.changes}/{name}", self.path)
+            return None
         stored = T.StructType([*self.schema.fields, T.StructField(BUCKET, T.IntegerType())])
-        rows = self.spark.read.schema(stored).parquet(f"{self.changes}/{name}").repartition(BUCKET, *self.spread)
-        rows = rows.sortWithinPartitions(BUCKET, self.key, *self.spread)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path)
+        rows = self.spark.read.schema(stored).parquet(f"{self.changes}/{name}")
+        self.in_buckets(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         applied = f"{self.changes}/applied-{name}"
         self.files.rename(f"{self.changes}/{name}", applied)
         return applied

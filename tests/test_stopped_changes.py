@@ -41,6 +41,15 @@ def test_a_change_that_stopped_half_way_is_completed(spark, monkeypatch):
     assert sorted(r.id for r in opened().rows().collect()) == [i for i in range(40) if i != 7]
 
 
+def test_a_new_table_is_written_once(spark, monkeypatch):
+    path, written, write = tempfile.mkdtemp(prefix="buckets-") + "/games", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, to, *args, **kwargs: (written.append(to), write(self, to, *args, **kwargs))[1])
+    table = BucketedTable(spark, path, SCHEMA, buckets=4)
+    table.overwrite(spark.createDataFrame([(i, "new") for i in range(40)], SCHEMA))
+    assert len(written) == 1
+    assert sorted(map(tuple, table.rows().collect())) == [(i, "new") for i in range(40)]
+
+
 def test_numbers_run_on_over_parts_and_groups(spark):
     # One group holds most rows, one has no name; places repeat across groups.
     made = [("hot", i % 50, i) for i in range(3000)] + [("b", 1, i) for i in range(5)] + [(None, 2, i) for i in range(7)]
