@@ -13,7 +13,7 @@ from catalog_etl.operators.responses import first_row_per_key
 from catalog_etl.plans.harvest import HarvestTables, harvest_view, harvested_records, persist
 from catalog_etl.plans.load import distinct_staged
 from catalog_etl.schemas import RAW_RECORD_COLUMNS, STORED_COLUMNS
-from catalog_etl.session import FileSystem, ensure_checkpoint_dir, work_dir
+from catalog_etl.session import FileSystem, ensure_checkpoint_dir, small_python_batches, work_dir
 from catalog_etl.sources.staging import check_array_files, quarantined_files, staged_file_records
 from catalog_etl.sources.tables import read_table
 
@@ -76,7 +76,8 @@ def _new_records(spark: SparkSession, tables_dir: str, new: DataFrame, quarantin
         rows = read_table(spark, tables_dir, table)
         return rows.join(wanted, F.col(name).cast("string") == F.col("_name"), "left_semi").withColumn("arrived_at", F.col(at))
 
-    files = check_array_files(only_new("file")).checkpoint()
+    with small_python_batches(spark):
+        files = check_array_files(only_new("file")).checkpoint()
     quarantine(quarantined_files(files))
     runs = only_new("harvest")
     tables = [read_table(spark, tables_dir, name) for name in ("listing_pages", "detail_responses")]
@@ -127,7 +128,8 @@ def load_arrivals(spark: SparkSession, tables_dir: str, out_dir: str, until: dt.
     unstored = persist(records.join(table.games().select("id"), "id", "left_anti"), work_dir(spark, "arrived_records"))
     table.write("rejects", run, unstored.where("id IS NULL"))
     first = first_row_per_key(unstored.where("id IS NOT NULL"), ["id"], [F.col(c).asc() for c in ORDER])
-    table.write("games", run, flatten_records(first, carry=("source", "arrived_at")))
+    with small_python_batches(spark):
+        table.write("games", run, flatten_records(first, carry=("source", "arrived_at")))
     table.finish(run, new.select("source", "name", "arrived_at"))
     return table.games()
 

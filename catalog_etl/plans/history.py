@@ -15,7 +15,7 @@ from catalog_etl.operators.versions import replaced_versions
 from catalog_etl.plans.harvest import persist
 from catalog_etl.plans.snapshots import counted_details
 from catalog_etl.schemas import DEFAULT_DESCRIPTION, RAW_RECORD_COLUMNS, STORED_COLUMNS, STORED_FIELDS, STORED_SCHEMA
-from catalog_etl.session import work_dir
+from catalog_etl.session import small_python_batches, work_dir
 from catalog_etl.sinks.buckets import BucketedTable
 from catalog_etl.sources.tables import read_table
 
@@ -50,7 +50,8 @@ def merge_into_history(spark: SparkSession, details: DataFrame, out_dir: str) ->
     # The body holds the description too, so it is moved once.
     counted = first_row_per_key(counted_details(details).drop("description"), moment, [F.col("body").asc()])
     counted = counted.withColumn("description", body_description(F.col("body")))
-    new = persist(flatten_records(counted, carry=("fetched_at", "body")), work_dir(spark, "new_responses"))
+    with small_python_batches(spark):
+        new = persist(flatten_records(counted, carry=("fetched_at", "body")), work_dir(spark, "new_responses"))
     merged, fresh = new, new
     if seen.exists():
         known = seen.rows().select(*moment, F.col("body").alias("known"))
@@ -102,7 +103,8 @@ def sync_catalogue(spark: SparkSession, details: DataFrame, catalogue: BucketedT
     action = F.when(F.col("gone"), REMOVED).when(~F.col("gone") & differs, UPDATED).otherwise(UNCHANGED)
     compared = stored.join(answers, "id", "left").withColumn("action", action)
     value = lambda v: F.when(F.col("action") == UPDATED, new[v]).otherwise(F.col(v)).alias(v)
-    actions = persist(compared.select("id", "action", *map(value, VALUES)), work_dir(spark, "sync_actions"))
+    with small_python_batches(spark):
+        actions = persist(compared.select("id", "action", *map(value, VALUES)), work_dir(spark, "sync_actions"))
 
     removed = actions.where(F.col("action") == REMOVED).select(*STORED_COLUMNS)
     emptied = archive.buckets_of(removed)

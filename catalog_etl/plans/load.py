@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from catalog_etl.operators.flatten import flatten_records
 from catalog_etl.operators.keys import NULL_ID, load_outcomes
 from catalog_etl.schemas import STORED_COLUMNS, STORED_SCHEMA
-from catalog_etl.session import FileSystem, ensure_checkpoint_dir, work_dir
+from catalog_etl.session import FileSystem, ensure_checkpoint_dir, small_python_batches, work_dir
 from catalog_etl.sinks.table import (
     ensure_table,
     load_new_sources,
@@ -207,7 +207,8 @@ def load_staging_files(spark: SparkSession, tables_dir: str, out_dir: str | None
     out_dir = out_dir or work_dir(spark, "load_staging_files")
     ensure_checkpoint_dir(spark)
     # Validated once; the quarantine and the load both read this result.
-    checked = _staging_checked(spark, tables_dir).checkpoint()
+    with small_python_batches(spark):
+        checked = _staging_checked(spark, tables_dir).checkpoint()
     quarantined_files(checked).write.mode("append").parquet(f"{out_dir}/quarantine")
     records = staged_file_records(checked, carry=("written_at", "file_name"))
     table_path = f"{out_dir}/stored"

@@ -10,7 +10,7 @@ from catalog_etl.operators.flatten import flatten_records
 from catalog_etl.operators.responses import first_row_per_key
 from catalog_etl.plans.responses import successful_details
 from catalog_etl.schemas import STORED_COLUMNS
-from catalog_etl.session import work_dir
+from catalog_etl.session import small_python_batches, work_dir
 from catalog_etl.sinks.snapshot import merge_snapshot
 from catalog_etl.sources.tables import read_table
 
@@ -44,7 +44,8 @@ def latest_details(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     latest = latest_per_game(read_table(spark, tables_dir, "detail_responses"))
     flat = flatten_records(latest, carry=("fetched_at", "body"))
     flat = flat.select("id", "fetched_at", *STORED_COLUMNS[1:], "body")
-    return merge_snapshot(spark, flat, f"{out_dir}/snapshot", "id", latest_first()).drop("body")
+    with small_python_batches(spark):
+        return merge_snapshot(spark, flat, f"{out_dir}/snapshot", "id", latest_first()).drop("body")
 
 
 def stale_stored_games(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from catalog_etl.operators.keys import first_per_key, new_keys
-from catalog_etl.session import FileSystem
+from catalog_etl.session import FileSystem, small_python_batches
 
 UNIT_COLUMN = "load_unit"
 BASE_UNIT = "base"
@@ -93,7 +93,8 @@ def insert_or_ignore(
     fresh = new_keys(candidates, stored, key)
     if finish is not None:
         fresh = finish(fresh)
-    return commit_unit(spark, fresh.select(*[f.name for f in schema.fields]), table_path, unit)
+    with small_python_batches(spark):
+        return commit_unit(spark, fresh.select(*[f.name for f in schema.fields]), table_path, unit)
 
 
 def load_new_sources(

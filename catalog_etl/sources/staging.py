@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from catalog_etl.functions.jsonbody import array_element_texts, fields_have_their_types
 from catalog_etl.schemas import CORRUPT_COLUMN, RAW_RECORD_COLUMNS, RAW_RECORD_PARSE_SCHEMA
-from catalog_etl.session import ensure_checkpoint_dir
+from catalog_etl.session import ensure_checkpoint_dir, small_python_batches
 
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
 
@@ -81,7 +81,8 @@ def json_scan(spark: SparkSession, path: str) -> DataFrame:
     '[]' gives no rows.
     """
     ensure_checkpoint_dir(spark)
-    checked = check_array_files(read_array_files(spark, path)).checkpoint()
+    with small_python_batches(spark):
+        checked = check_array_files(read_array_files(spark, path)).checkpoint()
     bad = quarantined_files(checked).limit(1).collect()
     if bad:
         raise StagingFileError(f"{bad[0].file_name}: {bad[0].reason}")

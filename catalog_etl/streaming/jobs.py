@@ -24,7 +24,7 @@ from catalog_etl.operators.responses import first_row_per_key
 from catalog_etl.plans.harvest import persist
 from catalog_etl.plans.snapshots import counted_details
 from catalog_etl.schemas import STORED_COLUMNS, STORED_FIELDS
-from catalog_etl.session import work_dir
+from catalog_etl.session import small_python_batches, work_dir
 from catalog_etl.sinks.buckets import BucketedTable
 from catalog_etl.sources.tables import read_table
 from catalog_etl.streaming.common import log_writer, logged_rows, run_until_caught_up, table_stream
@@ -182,7 +182,8 @@ def stream_load_details(spark: SparkSession, tables_dir: str, out_dir: str | Non
         earlier = F.struct("fetched_at", "body") < F.col("present")
         wins = F.col("present").isNull() | (F.col("present.fetched_at").isNotNull() & earlier)
         new = flatten_records(earliest.join(present, "id", "left").where(wins), carry=("fetched_at", "body"))
-        new = persist(new.select(*schema.names), work_dir(spark, "streamed_details"))
+        with small_python_batches(new.sparkSession):
+            new = persist(new.select(*schema.names), work_dir(spark, "streamed_details"))
         touched = catalogue.buckets_of(new)
         catalogue.overwrite(catalogue.rows(touched).join(new, "id", "left_anti").unionByName(new), touched)
 
